@@ -1,0 +1,22 @@
+"""Join helpers.
+
+Broadcasting is only safe for a side whose size is known to be small. A
+hint does not check that; :func:`bounded_broadcast` does, by counting at most
+``max_rows + 1`` rows, and leaves the side to a shuffle join (and to adaptive
+execution, which may still broadcast it at run time) when it is larger.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Default bound for explicitly broadcast lookup tables.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -23,20 +23,6 @@ def classify_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.classify_tasks(load_catalog(spark, data_dir))
 
 
-def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Header cleaning applied to the catalog's raw warehouse headers.
-
-    The warehouse sends upper-case headers and marks name, owner and
-    department with a trailing X (NAMEX, OWNERX, DEPARTMENTX); the clean
-    names must give back the catalog's column names.
-    """
-    tasks = table(spark, data_dir, "report_tasks")
-    marked = {"name", "owner", "department"}
-    raw = [(i, c.upper() + ("X" if c in marked else "")) for i, c in enumerate(tasks.columns, start=1)]
-    headers = spark.createDataFrame(raw, "position int, raw string")
-    return ops.normalize_header_table(headers)
-
-
 CLEAN_COLUMNS = ("id", "name", "owner", "department", "status", "requested", "rate", "source",
                  "last_run", "last_attempt", "schedulable")
 

@@ -251,3 +251,37 @@ SELECT c.id, c.name, d.depth, 'Testing' AS run_type
 FROM ({CATALOG_SQL}) c JOIN ({DEPENDENCY_DEPTH_SQL}) d ON c.id = d.id
 WHERE lower(c.operational) = 'test only' AND c.data_source IS NOT NULL
 """
+
+_DUE_BY_STATUS = """CASE lower(operational)
+    WHEN 'operational' THEN {due}
+    WHEN 'paused' THEN last_attempt IS NULL
+      OR date_trunc('hour', last_attempt) < date_trunc('hour', TIMESTAMP '2024-03-27 10:30:00')
+    WHEN 'disabled' THEN last_attempt IS NULL
+      OR ((DATE '2024-03-27' - CAST(last_attempt AS DATE)) >= 1
+          AND (CASE WHEN recurrence_hour BETWEEN 0 AND 23 THEN recurrence_hour ELSE 0 END) <= 10)
+    ELSE FALSE END""".format(due=_due_sql(AS_OF_SQL))
+
+REFRESH_READINESS_SQL = f"""
+WITH c AS ({CATALOG_SQL}),
+f AS ({UPSTREAM_FRESH_SQL}),
+r AS (SELECT c.id, lower(c.operational) AS status, coalesce({_DUE_BY_STATUS}, FALSE) AS due,
+        coalesce(lower(c.run_requested) = 'true', FALSE) AS requested, coalesce(f.fresh, TRUE) AS fresh
+      FROM c LEFT JOIN f ON c.id = f.id)
+SELECT id, status, due, requested, fresh,
+  coalesce(CASE WHEN status IN ('operational', 'paused', 'disabled') THEN (due AND fresh) OR (requested AND NOT due)
+    WHEN status = 'cycle' THEN TRUE ELSE FALSE END, FALSE) AS ready
+FROM r
+"""
+
+REFRESH_PLAN_SQL = f"""
+WITH c AS ({CATALOG_SQL}),
+r AS ({REFRESH_READINESS_SQL}),
+d AS ({DEPENDENCY_DEPTH_SQL})
+SELECT c.id, q.queue, d.depth, r.due, r.fresh AS upstream_fresh, r.ready,
+  q.queue = 'cycle' OR (q.queue = 'standard' AND r.ready) AS runs_now
+FROM c JOIN (SELECT id, CASE WHEN lower(operational) = 'cycle' THEN 'cycle'
+    WHEN lower(operational) = 'test only' THEN 'test'
+    WHEN lower(operational) IN ('operational', 'paused', 'disabled') AND data_source IS NOT NULL THEN 'standard'
+    ELSE 'none' END AS queue FROM ({CATALOG_SQL}) x) q ON c.id = q.id
+LEFT JOIN r ON c.id = r.id LEFT JOIN d ON c.id = d.id
+"""

@@ -21,13 +21,6 @@ def test_first_per_key_ignores_later_copies(spark):
     assert got == {1: (1, "Operational", 2), 2: (4, None, 0)}
 
 
-def test_normalize_columns_plan(spark, sf_dir):
-    rows = plans.normalize_columns(spark, sf_dir).orderBy("position").collect()
-    cols = spark.read.parquet(f"{sf_dir}/report_tasks.parquet").columns
-    assert [r["clean"] for r in rows] == cols
-    assert not any(r["collision"] for r in rows)
-
-
 def test_header_rule_examples(spark):
     df = spark.createDataFrame([(1, "NAMEX"), (2, "OWNERX"), (3, "EXPORT"), (4, "MAX_INDEX")],
                                "position int, raw string")

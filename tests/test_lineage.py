@@ -7,7 +7,7 @@ from tests.helpers import assert_same_rows
 
 ORACLE = ["dependency_edges", "unknown_dependencies", "upstream_fresh", "dependency_depth",
           "downstream_impact", "dependency_cycles", "blocked_by_failure", "dependency_components",
-          "critical_path_runtime", "module_test_plan"]
+          "critical_path_runtime", "module_test_plan", "refresh_readiness", "refresh_plan"]
 
 
 @pytest.mark.parametrize("name", ORACLE)
@@ -56,3 +56,23 @@ def test_unknown_token_kinds(spark):
     got = sorted((r["position"], r["token"], r["problem"]) for r in graph.unknown_dependencies(cat).collect())
     assert got == [(2, "", "empty"), (3, "abc", "not_a_number"), (4, "12a", "not_a_number"),
                    (5, "99", "unknown_id")]
+
+
+def test_readiness_golden(spark):
+    from cadence.operators import readiness
+    rows = [(1, "Operational", "TRUE", None, "Daily", 0, None), (2, "operational", "true", "3", "Daily", 0, "2024-03-27 09:00:00"),
+            (3, "Operational", "FALSE", None, "Hourly", 0, None), (4, "Cycle", "FALSE", None, None, 0, None),
+            (5, "Non-Operational", "TRUE", None, "Daily", 0, None)]
+    import datetime as dt
+    data = [(i, op, rq, dep, rate, h, None if lr is None else dt.datetime.fromisoformat(lr), dt.datetime(2024, 3, 27, 10), None, None)
+            for i, op, rq, dep, rate, h, lr in rows]
+    cat = spark.createDataFrame(data, "id bigint, operational string, run_requested string, dependencies string, "
+                                      "auto_recurrence string, recurrence_hour int, last_run timestamp_ntz, "
+                                      "last_attempt timestamp_ntz, auto_recurrence_day string, recurrence_day_of_month int")
+    fresh = readiness.upstream_fresh(cat, graph.dependency_edges(cat), "2024-03-27 10:30:00")
+    got = {r["id"]: (r["due"], r["ready"]) for r in readiness.refresh_readiness(cat, fresh, "2024-03-27 10:30:00").collect()}
+    # 1: never run, so due; 2: requested, not due, ready; 3 is due (never ran) so 2's upstream is stale
+    assert got[1] == (True, True)
+    assert got[2] == (False, True)
+    assert got[4] == (False, True)
+    assert got[5] == (False, False)

@@ -35,7 +35,7 @@ def runtime_quantiles(metrics: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
 
 def failing_tasks_daily(errors: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per day: exact distinct real errors and an estimate of failing tasks."""
-    real = distinct_errors(errors.where(is_real_failure(F.col("run_type"))))
+    real = distinct_errors(errors.where(is_real_failure(F.col("run_type"))), "task_id", "error_timestamp")
     return real.groupBy(F.to_date("error_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n_errors"),
         F.approx_count_distinct("task_id", rsd).alias("failing_tasks"))

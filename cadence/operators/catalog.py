@@ -40,9 +40,16 @@ def first_per_key(tasks: DataFrame, key: str = "id", order: str = "extract_row",
     return out.select(*cols)
 
 
-def catalog(tasks: DataFrame) -> DataFrame:
-    """The de-duplicated catalog: first row per id, all columns."""
-    return first_per_key(tasks, copies_col=None)
+def catalog(tasks: DataFrame, key: str = "id", order: str = "extract_row") -> DataFrame:
+    """The de-duplicated catalog: first row per id, all columns.
+
+    The winning ``extract_row`` of each id comes from a two-column
+    aggregate; a semi join on that unique position keeps the winners. Later
+    projections are pushed into both scans, so a job reading three catalog
+    columns reads only those.
+    """
+    winners = tasks.groupBy(key).agg(F.min(order).alias(order))
+    return tasks.join(winners, [key, order], "left_semi")
 
 
 def repeated_rows(tasks: DataFrame, key: str = "id", order: str = "extract_row") -> DataFrame:

@@ -44,7 +44,7 @@ def runtime_forecast(metrics: DataFrame, half_life_days: float = HALF_LIFE_DAYS)
 def daily_activity(errors: DataFrame, outcomes: DataFrame) -> DataFrame:
     """``(task_id, day, errors, runs, incomplete)`` for every task-day with
     a real error or a run attempt."""
-    e = (distinct_errors(errors).where(is_real_failure(F.col("run_type")))
+    e = (distinct_errors(errors.where(is_real_failure(F.col("run_type"))), "task_id", "error_timestamp")
          .groupBy("task_id", F.to_date("error_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("errors")))
     r = outcomes.groupBy("task_id", F.to_date("started_at").alias("day")).agg(
         F.count(F.lit(1)).alias("runs"), F.count_if(~F.col("complete")).alias("incomplete"))

@@ -25,9 +25,23 @@ DISABLE_LIMIT = 5
 MIN_BUDGET_SECONDS = 1200
 
 
-def distinct_errors(errors: DataFrame) -> DataFrame:
-    """The error log with exact repeats (same ``seq``) counted once."""
-    return errors.dropDuplicates(["seq"])
+def distinct_errors(errors: DataFrame, *columns) -> DataFrame:
+    """The error log with exact repeats (same ``seq``) counted once.
+
+    Repeats are exact copies, so a plain ``distinct`` of ``seq`` and the
+    ``columns`` a job needs (all columns when none are named) removes them.
+    Projecting first keeps long error texts out of the shuffle, and a
+    distinct is a hash aggregate combined map-side, where de-duplicating on
+    ``seq`` alone would sort every row on both sides of the shuffle.
+    """
+    if columns:
+        errors = errors.select("seq", *[c for c in columns if c != "seq"])
+    return errors.distinct()
+
+
+def distinct_updates(updates: DataFrame) -> DataFrame:
+    """State changes with exact repeats (same ``update_id``) counted once."""
+    return updates.select("update_id", "task_id", "action", "updated_at").distinct()
 
 
 def is_real_failure(run_type: Column) -> Column:
@@ -73,9 +87,10 @@ def latest_errors(errors: DataFrame, k: int = RECENT_ERROR_LIMIT) -> DataFrame:
     """The ``k`` newest errors of every task, rank 1 newest; NULL run type
     becomes ''. Expects repeats already removed."""
     ranked = errors.withColumn("rank", F.row_number().over(newest_first()))
-    return (ranked.where(F.col("rank") <= k)
-            .withColumn("rank", F.col("rank").cast("int"))
-            .withColumn("run_type", F.coalesce("run_type", F.lit(""))))
+    out = ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
+    if "run_type" in out.columns:
+        out = out.withColumn("run_type", F.coalesce("run_type", F.lit("")))
+    return out
 
 
 def error_digest(errors: DataFrame, k: int = DIGEST_LIMIT) -> DataFrame:
@@ -93,8 +108,8 @@ def recent_errors(errors: DataFrame, as_of, window_hours: int = 1) -> DataFrame:
     """Errors stamped within ``window_hours`` before ``as_of``, ends included."""
     now = d.ts(as_of)
     start = now - F.make_dt_interval(F.lit(0), F.lit(window_hours))
-    return distinct_errors(errors.where(F.col("error_timestamp").between(start, now))).select(
-        "seq", "task_id", "last_action", "error", "error_timestamp")
+    return distinct_errors(errors.where(F.col("error_timestamp").between(start, now)),
+                           "task_id", "last_action", "error", "error_timestamp")
 
 
 def failure_status(cat: DataFrame, errors: DataFrame, as_of) -> DataFrame:
@@ -107,7 +122,8 @@ def failure_status(cat: DataFrame, errors: DataFrame, as_of) -> DataFrame:
     disabled, and anything else pauses it. With none left nothing changes.
     """
     now = d.ts(as_of)
-    upto = distinct_errors(errors.where(F.col("error_timestamp") <= now))
+    upto = distinct_errors(errors.where(F.col("error_timestamp") <= now),
+                           "task_id", "error_timestamp", "run_type")
     newest = upto.groupBy("task_id").agg(F.max("error_timestamp").alias("_newest"))
     top = latest_errors(upto).where(is_real_failure(F.col("run_type")))
     counts = top.groupBy("task_id").agg(
@@ -130,7 +146,8 @@ def failure_status(cat: DataFrame, errors: DataFrame, as_of) -> DataFrame:
 
 def signatures(errors: DataFrame) -> DataFrame:
     """Adds ``signature`` (first line, digits masked) to distinct errors."""
-    return distinct_errors(errors).withColumn("signature", error_signature(F.col("error")))
+    keyed = errors.select("seq", "task_id", "error_timestamp", error_signature(F.col("error")).alias("signature"))
+    return keyed.distinct()
 
 
 def error_signatures(errors: DataFrame) -> DataFrame:
@@ -156,7 +173,7 @@ def failure_streaks(errors: DataFrame) -> DataFrame:
     dates share ``date - row_number``. A task has at most one row per day
     here, so the window stays small however busy the task is.
     """
-    days = (distinct_errors(errors).where(is_real_failure(F.col("run_type")))
+    days = (distinct_errors(errors.where(is_real_failure(F.col("run_type"))), "task_id", "error_timestamp")
             .select("task_id", F.to_date("error_timestamp").alias("day")).distinct())
     w = Window.partitionBy("task_id").orderBy("day")
     islands = days.withColumn("_grp", F.date_sub(F.col("day"), F.row_number().over(w).cast("int")))
@@ -178,9 +195,9 @@ def time_to_recover(errors: DataFrame, updates: DataFrame) -> DataFrame:
     success of the next day that has any, found over one row per
     (task, day).
     """
-    errs = (distinct_errors(errors).where(is_real_failure(F.col("run_type")))
+    errs = (distinct_errors(errors.where(is_real_failure(F.col("run_type"))), "task_id", "error_timestamp")
             .select("seq", "task_id", "error_timestamp", F.to_date("error_timestamp").alias("day")))
-    wins = (updates.dropDuplicates(["update_id"]).where(F.lower("action") == "success")
+    wins = (distinct_updates(updates).where(F.lower("action") == "success")
             .select("task_id", F.col("updated_at").alias("ts"), F.to_date("updated_at").alias("day")))
     events = (errs.select("task_id", "day", F.col("error_timestamp").alias("ts"), "seq",
                           F.lit(0).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("win"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import dates as d
-from cadence.operators.history import distinct_errors, failure_status
+from cadence.operators.history import distinct_errors, distinct_updates, failure_status
 
 #: Sources whose rows are written to a sink.
 ROW_SOURCES = ("sql", "csv", "google sheets")
@@ -82,7 +82,7 @@ def daily_ops_summary(outcomes: DataFrame, errors: DataFrame, start: str, end: s
     days = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("day"))
     r = outcomes.groupBy(F.to_date("started_at").alias("day")).agg(
         F.count(F.lit(1)).alias("runs"), F.count_if(~F.col("complete")).alias("incomplete"))
-    e = (distinct_errors(errors).groupBy(F.to_date("error_timestamp").alias("day"))
+    e = (distinct_errors(errors, "task_id", "error_timestamp").groupBy(F.to_date("error_timestamp").alias("day"))
          .agg(F.count(F.lit(1)).alias("errors"), F.countDistinct("task_id").alias("failing_tasks")))
     out = days.join(r, "day", "left").join(e, "day", "left")
     return out.select("day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
@@ -101,7 +101,7 @@ def alert_rows(cat: DataFrame, errors: DataFrame, runs: DataFrame, day: str, day
     """
     the_day = F.to_date(F.lit(day))
     owners = cat.select(F.col("id").alias("task_id"), "name", F.col("owner_email").alias("recipient"))
-    errs = (distinct_errors(errors)
+    errs = (distinct_errors(errors, "task_id", "error_timestamp", "run_type")
             .where((F.to_date("error_timestamp") == the_day)
                    & F.coalesce(F.col("run_type") != "Testing", F.lit(True)))
             .select(F.lit("error").alias("kind"), "task_id", F.col("seq").alias("source_id")))
@@ -144,7 +144,7 @@ def status_for(action: Column) -> Column:
 
 def status_history(updates: DataFrame) -> DataFrame:
     """Validity intervals of each task's status, merging repeated statuses."""
-    u = (updates.dropDuplicates(["update_id"])
+    u = (distinct_updates(updates)
          .withColumn("status", status_for(F.lower("action"))).where(F.col("status").isNotNull()))
     w = Window.partitionBy("task_id").orderBy("updated_at", "update_id")
     starts = (u.withColumn("_prev", F.lag("status").over(w))

@@ -14,8 +14,9 @@ from cadence.sources.tables import write_table
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """First catalog row of each task id and how many copies were dropped."""
-    out = ops.first_per_key(table(spark, data_dir, "report_tasks"))
-    return out.select("id", "extract_row", "operational", "last_run", "run_requested", "copies")
+    tasks = table(spark, data_dir, "report_tasks").select(
+        "id", "extract_row", "operational", "last_run", "run_requested")
+    return ops.first_per_key(tasks)
 
 
 def classify_tasks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,7 +188,7 @@ def csv_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: st
     cat = load_catalog(spark, data_dir).where(F.lower("data_storage_type") == "csv")
     names = shaping.dated_name(cat, as_of).select(
         "id", F.coalesce("data_storage_id", F.lit("")).alias("folder"), F.col("dated_file_name").alias("file_name"))
-    latest = history.latest_errors(history.distinct_errors(table(spark, data_dir, "task_errors")))
+    latest = history.latest_errors(history.distinct_errors(table(spark, data_dir, "task_errors"), "task_id", "error_timestamp", "last_action", "run_type"))
     rows = (latest.select(F.col("task_id").alias("id"), "task_id", "rank", "seq",
                           F.date_format("error_timestamp", "yyyy-MM-dd HH:mm:ss").alias("error_timestamp"),
                           "last_action", "run_type")

@@ -35,13 +35,14 @@ def runtime_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest errors of every task."""
-    return ops.latest_errors(ops.distinct_errors(_errors(spark, data_dir))).select(
+    return ops.latest_errors(ops.distinct_errors(_errors(spark, data_dir), "task_id", "error_timestamp", "last_action", "run_type")).select(
         "task_id", "rank", "seq", "error_timestamp", "last_action", "run_type")
 
 
 def error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert-mail digest of each task's five newest errors."""
-    return ops.error_digest(ops.distinct_errors(_errors(spark, data_dir)))
+    return ops.error_digest(ops.distinct_errors(_errors(spark, data_dir), "task_id", "error_timestamp",
+                                                "last_action", "error"))
 
 
 def recent_errors(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -153,7 +154,8 @@ def task_health_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     cat = load_catalog(spark, data_dir)
     now = d.ts(as_of)
     since = now - F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(days))
-    errors = ops.distinct_errors(_errors(spark, data_dir).where(F.col("error_timestamp") <= now))
+    errors = ops.distinct_errors(_errors(spark, data_dir).where(F.col("error_timestamp") <= now),
+                                 "task_id", "error_timestamp")
     err = errors.groupBy("task_id").agg(
         F.count_if(F.col("error_timestamp") >= since).alias("errors_7d"),
         F.max("error_timestamp").alias("last_error"))

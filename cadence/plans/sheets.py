@@ -39,7 +39,7 @@ def _sheet_sinks(spark, data_dir):
 
 def error_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form payload of each task: its newest errors in rank order."""
-    latest = history.latest_errors(history.distinct_errors(table(spark, data_dir, "task_errors")))
+    latest = history.latest_errors(history.distinct_errors(table(spark, data_dir, "task_errors"), "task_id", "error_timestamp", "last_action", "run_type"))
     rows = latest.select(F.col("task_id").alias("id"), "rank", F.col("seq").cast("string").alias("seq"),
                          F.date_format("error_timestamp", "yyyy-MM-dd HH:mm:ss").alias("error_timestamp"),
                          "last_action", "run_type")

@@ -142,16 +142,35 @@ def status_for(action: Column) -> Column:
     return out
 
 
-def status_history(updates: DataFrame) -> DataFrame:
-    """Validity intervals of each task's status, merging repeated statuses."""
+def status_history(updates: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Validity intervals of each task's status, merging repeated statuses.
+
+    One task may own a large share of all updates, so its history is not
+    sorted in one piece: the ordered windows run per (task, time bucket),
+    and the status before a bucket and the first change after it come from
+    a window over one summary row per (task, bucket).
+    """
     u = (distinct_updates(updates)
-         .withColumn("status", status_for(F.lower("action"))).where(F.col("status").isNotNull()))
-    w = Window.partitionBy("task_id").orderBy("updated_at", "update_id")
-    starts = (u.withColumn("_prev", F.lag("status").over(w))
-              .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("status"))))
-    w2 = Window.partitionBy("task_id").orderBy("updated_at", "update_id")
-    return starts.select("task_id", F.col("updated_at").alias("valid_from"), "status",
-                         F.lead("updated_at").over(w2).alias("valid_to"))
+         .withColumn("status", status_for(F.lower("action"))).where(F.col("status").isNotNull())
+         .withColumn("_bucket", F.date_trunc(bucket, "updated_at")))
+    order = ("updated_at", "update_id")
+    in_bucket = Window.partitionBy("task_id", "_bucket").orderBy(*order)
+    by_bucket = Window.partitionBy("task_id").orderBy("_bucket")
+    ends = (u.groupBy("task_id", "_bucket")
+            .agg(F.max(F.struct(*order, "status")).alias("_last"))
+            .withColumn("_before", F.lag("_last.status").over(by_bucket))
+            .select("task_id", "_bucket", "_before"))
+    prev = F.coalesce(F.lag("status").over(in_bucket), F.col("_before"))
+    starts = (u.join(ends, ["task_id", "_bucket"]).withColumn("_prev", prev)
+              .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("status")))
+              .select("task_id", "_bucket", "updated_at", "update_id", "status"))
+    following = by_bucket.rowsBetween(1, Window.unboundedFollowing)
+    first_after = (starts.groupBy("task_id", "_bucket").agg(F.min("updated_at").alias("_first"))
+                   .withColumn("_after", F.min("_first").over(following))
+                   .select("task_id", "_bucket", "_after"))
+    valid_to = F.coalesce(F.lead("updated_at").over(in_bucket), F.col("_after"))
+    return (starts.join(first_after, ["task_id", "_bucket"])
+            .select("task_id", F.col("updated_at").alias("valid_from"), "status", valid_to.alias("valid_to")))
 
 
 def latest_state(updates: DataFrame) -> DataFrame:

@@ -164,3 +164,11 @@ def next_due_time(last_run, rate, hour, day_name, day_of_month, as_of,
         .when(r == "monthly", monthly)
     )
     return F.when(candidate <= last, candidate)
+
+
+def on_day(ts_col: Column, day) -> Column:
+    """``ts_col`` falls on calendar ``day`` (a date or 'yyyy-MM-dd...' text),
+    written as a range so the Parquet scan can skip row groups; a
+    ``to_date(ts) = day`` test would read every one."""
+    start = F.to_timestamp_ntz(F.lit(str(day)[:10]))
+    return (ts_col >= start) & (ts_col < start + F.expr("INTERVAL 1 DAY"))

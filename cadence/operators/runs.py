@@ -99,13 +99,12 @@ def alert_rows(cat: DataFrame, errors: DataFrame, runs: DataFrame, day: str, day
     No alert is raised for test runs or for tasks missing from the catalog.
     ``day_end`` is the clock for the disabling decision (end of ``day``).
     """
-    the_day = F.to_date(F.lit(day))
     owners = cat.select(F.col("id").alias("task_id"), "name", F.col("owner_email").alias("recipient"))
     errs = (distinct_errors(errors, "task_id", "error_timestamp", "run_type")
-            .where((F.to_date("error_timestamp") == the_day)
+            .where(d.on_day(F.col("error_timestamp"), day)
                    & F.coalesce(F.col("run_type") != "Testing", F.lit(True)))
             .select(F.lit("error").alias("kind"), "task_id", F.col("seq").alias("source_id")))
-    empty = (runs.where((F.to_date("started_at") == the_day) & (F.col("row_count") == 0)
+    empty = (runs.where(d.on_day(F.col("started_at"), day) & (F.col("row_count") == 0)
                         & F.coalesce(F.col("run_type") != "Testing", F.lit(True)))
              .join(cat.select(F.col("id").alias("task_id"), "no_data_notification", "no_data_is_error"), "task_id")
              .where(_flag("no_data_notification") & ~_flag("no_data_is_error"))

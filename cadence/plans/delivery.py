@@ -53,7 +53,7 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     days = [r["day"] for r in errors.select(F.to_date("error_timestamp").alias("day"))
             .distinct().orderBy("day").collect()]
     for day in days:
-        append_by_position(errors.where(F.to_date("error_timestamp") == F.lit(day)), name)
+        append_by_position(errors.where(d.on_day(F.col("error_timestamp"), day)), name)
     return spark.table(name)
 
 
@@ -63,7 +63,7 @@ def table_overwrite(spark: SparkSession, data_dir: str, day: str = DEFAULT_AS_OF
     errors = table(spark, data_dir, "task_errors").select(*LOG_COLUMNS)
     name = create_table(spark, LOG_DDL, "error_report")
     append_by_position(errors, name)
-    overwrite_by_position(errors.where(F.to_date("error_timestamp") == F.to_date(F.lit(day))), name)
+    overwrite_by_position(errors.where(d.on_day(F.col("error_timestamp"), day)), name)
     return spark.table(name)
 
 

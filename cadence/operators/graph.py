@@ -83,13 +83,15 @@ def layer_dag(nodes: DataFrame, edges: DataFrame, cost: str | None = None) -> Da
     """
     cost_col = F.col(cost).cast("double") if cost else F.lit(0.0)
     n = nodes.select("id", cost_col.alias("cost"))
-    e = edges.select("id", "upstream_id").distinct()
+    e = _checkpoint(edges.select("id", "upstream_id").distinct())
     indegree = e.groupBy("id").agg(F.count(F.lit(1)).alias("remaining"))
-    base = n.join(indegree, "id", "left")
-    frontier = _checkpoint(base.where(F.col("remaining").isNull())
-                           .select("id", F.lit(0).alias("depth"), F.col("cost").alias("path")))
-    state = _checkpoint(base.where(F.col("remaining").isNotNull())
-                        .select("id", "cost", "remaining", F.lit(None).cast("double").alias("best")))
+    base = _checkpoint(n.join(indegree, "id", "left").select(
+        "id", "cost", F.coalesce("remaining", F.lit(0)).alias("remaining"),
+        F.lit(None).cast("double").alias("best")))
+    # One checkpoint per round: the frontier and the remaining state are
+    # both filters of the round's checkpointed table.
+    frontier = base.where(F.col("remaining") == 0).select("id", F.lit(0).alias("depth"), F.col("cost").alias("path"))
+    state = base.where(F.col("remaining") > 0)
     layers = [frontier]
     depth = 0
     while not frontier.isEmpty():
@@ -98,13 +100,12 @@ def layer_dag(nodes: DataFrame, edges: DataFrame, cost: str | None = None) -> Da
             raise RuntimeError("dependency graph deeper than MAX_ROUNDS")
         reached = (e.join(frontier.select(F.col("id").alias("upstream_id"), "path"), "upstream_id")
                    .groupBy("id").agg(F.count(F.lit(1)).alias("_hits"), F.max("path").alias("_best")))
-        updated = (state.join(reached, "id", "left")
-                   .select("id", "cost",
-                           (F.col("remaining") - F.coalesce(F.col("_hits"), F.lit(0))).alias("remaining"),
-                           F.greatest(F.col("best"), F.col("_best")).alias("best")))
-        updated = _checkpoint(updated)
-        frontier = _checkpoint(updated.where(F.col("remaining") == 0).select(
-            "id", F.lit(depth).alias("depth"), (F.col("cost") + F.coalesce(F.col("best"), F.lit(0.0))).alias("path")))
+        updated = _checkpoint(state.join(reached, "id", "left").select(
+            "id", "cost",
+            (F.col("remaining") - F.coalesce(F.col("_hits"), F.lit(0))).alias("remaining"),
+            F.greatest(F.col("best"), F.col("_best")).alias("best")))
+        frontier = updated.where(F.col("remaining") == 0).select(
+            "id", F.lit(depth).alias("depth"), (F.col("cost") + F.coalesce(F.col("best"), F.lit(0.0))).alias("path"))
         state = updated.where(F.col("remaining") > 0)
         layers.append(frontier)
     unresolved = state.select("id", F.lit(None).cast("int").alias("depth"),

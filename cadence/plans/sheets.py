@@ -50,13 +50,16 @@ def range_overwrite(spark: SparkSession, data_dir: str, output_path: str | None
     """New grid of every sheet a sheet-sink task writes, as written.
 
     The touched sheets' new versions are written to ``output_path`` (a fresh
-    folder by default), partitioned by workbook.
+    folder by default), each file sorted by workbook, sheet and position.
+    Workbooks are many and mostly small, so a folder per workbook would
+    mean thousands of tiny files; sorted files let a reader of one workbook
+    skip the row groups of the others instead.
     """
     tasks = _sheet_sinks(spark, data_dir)
     grid = ops.range_overwrite(_cells(spark, data_dir), ops.task_ranges(tasks, "data_storage_id"),
                                error_payload(spark, data_dir))
     path = output_path or new_output_path(spark, "range_overwrite")
-    write_table(grid, path, partition_by=["workbook"])
+    write_table(grid.sortWithinPartitions("workbook", "sheet", "row", "col"), path)
     return spark.read.parquet(path).select("workbook", "sheet", "row", "col", "value", "kind")
 
 

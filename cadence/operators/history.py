@@ -186,19 +186,19 @@ def failure_streaks(errors: DataFrame) -> DataFrame:
                        F.col("_best.start").alias("streak_start"), "n_failure_days")
 
 
-def time_to_recover(errors: DataFrame, updates: DataFrame) -> DataFrame:
+def time_to_recover(errors: DataFrame, updates: DataFrame, bucket: str = "hour") -> DataFrame:
     """For every real failure, the first later success of the same task.
 
-    An as-of lookup split by day so no single task's history is sorted in one
-    piece: within each (task, day) a running minimum over a reverse-time
-    window finds a same-day success; failures without one take the first
-    success of the next day that has any, found over one row per
-    (task, day).
+    An as-of lookup split by time bucket so no single task's history is
+    sorted in one piece: within each (task, bucket) a running minimum over a
+    reverse-time window finds a success in the same bucket; failures
+    without one take the first success of the next bucket that has any,
+    found over one row per (task, bucket).
     """
     errs = (distinct_errors(errors.where(is_real_failure(F.col("run_type"))), "task_id", "error_timestamp")
-            .select("seq", "task_id", "error_timestamp", F.to_date("error_timestamp").alias("day")))
+            .select("seq", "task_id", "error_timestamp", F.date_trunc(bucket, "error_timestamp").alias("day")))
     wins = (distinct_updates(updates).where(F.lower("action") == "success")
-            .select("task_id", F.col("updated_at").alias("ts"), F.to_date("updated_at").alias("day")))
+            .select("task_id", F.col("updated_at").alias("ts"), F.date_trunc(bucket, "updated_at").alias("day")))
     events = (errs.select("task_id", "day", F.col("error_timestamp").alias("ts"), "seq",
                           F.lit(0).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("win"))
               .unionByName(wins.select("task_id", "day", "ts", F.lit(None).cast("bigint").alias("seq"),

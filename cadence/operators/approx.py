@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.history import distinct_errors, is_real_failure, run_totals, signatures
+from cadence.session import checkpoint
 
 #: Quantile summary accuracy: rank error at most 1/10000 of the count.
 QUANTILE_ACCURACY = 10_000
@@ -83,7 +84,7 @@ def top_signatures(errors: DataFrame, share: float = 0.01, slack: float = 0.005)
     n = sig.count()
     k = int(np.ceil(1.0 / (slack / 2))) - 1
     summary = misra_gries(sig, "signature", k)
-    summary = summary.checkpoint(eager=True)
+    summary = checkpoint(summary)
     counted = summary.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     bound = (n - counted) // (k + 1)
     est = summary.select(F.col("key").alias("signature"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import dates as d
 from cadence.operators.history import MIN_BUDGET_SECONDS, distinct_errors, is_real_failure, run_totals
+from cadence.session import checkpoint
 
 #: Half-life, in days, of a run's weight in the duration forecast.
 HALF_LIFE_DAYS = 7.0
@@ -106,7 +107,8 @@ def failure_forecast(cat: DataFrame, errors: DataFrame, outcomes: DataFrame, as_
     ``as_of``, from a model trained on the history before ``as_of``."""
     today = d.ts(as_of)
     activity = daily_activity(errors.where(F.col("error_timestamp") <= today),
-                              outcomes.where(F.col("started_at") <= today)).checkpoint(eager=True)
+                              outcomes.where(F.col("started_at") <= today))
+    activity = checkpoint(activity)
     day = activity.sparkSession.range(1).select(F.to_date(today)).first()[0]
     training = risk_training_rows(activity).where(F.col("day") < F.date_sub(F.lit(str(day)), 1))
     model = fit_risk_model(training)

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.session import checkpoint
+
 #: A dependency token that names an id: a whole decimal integer, optional sign.
 ID_TOKEN = r"^[+-]?[0-9]+$"
 #: Safety bound on rounds; graphs deeper than this are reported as an error.
@@ -68,7 +70,7 @@ def unknown_dependencies(cat: DataFrame) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def layer_dag(nodes: DataFrame, edges: DataFrame, cost: str | None = None) -> DataFrame:

@@ -75,3 +75,11 @@ def output_root(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder for one run of job ``name``."""
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(df):
+    """``df`` written to the shared checkpoint folder and read back, which
+    cuts its lineage: a lost executor then recomputes from the written data,
+    not from the start of an iterative job."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

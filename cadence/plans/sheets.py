@@ -74,6 +74,10 @@ def range_append(spark: SparkSession, data_dir: str, grid_path: str | None = Non
                              error_payload(spark, data_dir))
     path = grid_path or new_output_path(spark, "range_append")
     write_table(cells.withColumn("kind", F.lit("string")), path, mode="append")
+    if grid_path is None:
+        # A fresh table holds exactly the appended cells: read them back
+        # rather than computing them again.
+        return spark.read.parquet(path).select(*cells.columns)
     return cells
 
 

@@ -10,8 +10,7 @@ with rounds of joins over edge tables, never by collecting the graph:
   ids, never resolve.
 * :func:`reachability` is a semi-naive transitive closure: each round only
   extends the pairs found in the round before.
-* :func:`connected_components` propagates the smallest id across undirected
-  edges until no label changes.
+* :func:`components` contracts undirected edges into one star per component.
 
 Every round's state is written with ``checkpoint()`` to the session's
 checkpoint folder, which cuts the lineage (a failed executor recomputes one
@@ -141,26 +140,47 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst",
     return found
 
 
+def components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``(id, component)`` of every id that an edge names: the smallest id
+    connected to it, ignoring direction.
+
+    Each round moves a node's larger neighbours, then its smaller ones, to the
+    smallest id among them. That shortens all paths at once, so the number of
+    rounds grows with the logarithm of the longest path, and the edges end as
+    one star around the smallest id of each component.
+    """
+    def both(e: DataFrame) -> DataFrame:
+        return e.unionByName(e.select(F.col("y").alias("x"), F.col("x").alias("y")))
+
+    def star(e: DataFrame, larger: bool) -> DataFrame:
+        e = both(e) if larger else e
+        least = e.groupBy("x").agg(F.min("y").alias("_least")).select("x", F.least("x", "_least").alias("_least"))
+        moved = e.join(least, "x")
+        if larger:
+            return moved.where("y > x").select(F.col("y").alias("x"), F.col("_least").alias("y")).distinct()
+        own = least.select("x", F.col("_least").alias("y"))
+        return moved.where("y > _least").select(F.col("y").alias("x"), F.col("_least").alias("y")).unionByName(own).distinct()
+
+    pairs = edges.select(F.greatest(a, b).alias("x"), F.least(a, b).alias("y"))
+    stars = _checkpoint(pairs.where("x > y").distinct())
+    seen = None
+    while True:
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("x", "y").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+        stars = _checkpoint(star(star(stars, larger=True), larger=False))
+    roots = stars.select(F.col("y").alias("id"), F.col("y").alias("component")).distinct()
+    return stars.select(F.col("x").alias("id"), F.col("y").alias("component")).unionByName(roots)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, a: str = "id", b: str = "upstream_id") -> DataFrame:
     """``(id, component)``: the smallest node id connected to each node,
     ignoring edge direction. Edges to ids that are not nodes are ignored."""
     ids = nodes.select("id").distinct()
-    pairs = edges.select(F.col(a).alias("x"), F.col(b).alias("y")).where(F.col("x") != F.col("y"))
-    und = pairs.unionByName(pairs.select(F.col("y").alias("x"), F.col("x").alias("y"))).distinct()
-    und = und.join(ids.withColumnRenamed("id", "x"), "x", "left_semi") \
-        .join(ids.withColumnRenamed("id", "y"), "y", "left_semi")
-    und = _checkpoint(und)
-    labels = _checkpoint(ids.select("id", F.col("id").alias("component")))
-    for _ in range(MAX_ROUNDS):
-        proposed = (und.join(labels.select(F.col("id").alias("x"), "component"), "x")
-                    .groupBy(F.col("y").alias("id")).agg(F.min("component").alias("_offer")))
-        nxt = _checkpoint(labels.join(proposed, "id", "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"),
-            (F.coalesce(F.col("_offer"), F.col("component")) < F.col("component")).alias("_changed")))
-        labels = nxt.select("id", "component")
-        if nxt.where("_changed").isEmpty():
-            return labels
-    raise RuntimeError("components did not converge within MAX_ROUNDS")
+    known = (edges.select(a, b).join(ids.withColumnRenamed("id", a), a, "left_semi")
+             .join(ids.withColumnRenamed("id", b), b, "left_semi"))
+    return ids.join(components(known, a, b), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def cycle_core(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from cadence.llm import near_dedup
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -52,10 +54,11 @@ def test_groups(spark):
     assert near_dedup.near_groups(docs.where("false")).count() == 0
 
 
-def test_crowded_regions_are_cut_deeper(spark, monkeypatch):
-    rng = random.Random(6)
-    base = [f"w{i}" for i in range(300)]
-    texts = [edited(rng, base, 4) for _ in range(400)]
+def test_crowded_regions_are_cut_deeper(monkeypatch):
     monkeypatch.setattr(near_dedup, "REGION", 32)
-    out = near_dedup.near_groups(documents(spark, texts), width=4).collect()
-    assert {r.component_id for r in out} == {0}
+    labels = np.array(sorted([0, 7, *[(i * 7919 + k) % 3 for k in range(near_dedup.DEPTH - 1)]] for i in range(300)) + [[0, 8] + [0] * 7] * 100, np.uint32)
+    regions = list(near_dedup._regions(labels, 0, 400, near_dedup.LEAST_DEPTH + 1))
+    assert all(1 < b - a <= 32 for a, b in regions)
+    # Equal labels stay chained: each range shares a row with the next.
+    equal = [r for r in regions if r[0] >= 300]
+    assert equal[0][0] == 300 and equal[-1][1] == 400 and all(a[1] - 1 == b[0] for a, b in zip(equal, equal[1:]))

@@ -26,8 +26,6 @@ from cadence.session import checkpoint
 
 #: A dependency token that names an id: a whole decimal integer, optional sign.
 ID_TOKEN = r"^[+-]?[0-9]+$"
-#: Safety bound on rounds; graphs deeper than this are reported as an error.
-MAX_ROUNDS = 10_000
 
 
 def _trim_ws(c):
@@ -97,8 +95,6 @@ def layer_dag(nodes: DataFrame, edges: DataFrame, cost: str | None = None) -> Da
     depth = 0
     while not frontier.isEmpty():
         depth += 1
-        if depth > MAX_ROUNDS:
-            raise RuntimeError("dependency graph deeper than MAX_ROUNDS")
         reached = (e.join(frontier.select(F.col("id").alias("upstream_id"), "path"), "upstream_id")
                    .groupBy("id").agg(F.count(F.lit(1)).alias("_hits"), F.max("path").alias("_best")))
         updated = _checkpoint(state.join(reached, "id", "left").select(
@@ -130,8 +126,6 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst",
     hops = 1
     while not delta.isEmpty():
         hops += 1
-        if hops > MAX_ROUNDS:
-            raise RuntimeError("reachability did not converge within MAX_ROUNDS")
         step = (delta.select("src", F.col("dst").alias("mid"))
                 .join(e.select(F.col("src").alias("mid"), "dst"), "mid")
                 .select("src", "dst").distinct())

@@ -13,7 +13,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.operators.joins import bounded_broadcast
 
 #: Manual runs per week for each manual recurrence (matched case-sensitively).
 RUNS_PER_WEEK = {
@@ -72,8 +71,7 @@ def savings_report(cat: DataFrame, pay_rates: DataFrame) -> DataFrame:
     Owners match the pay table exactly (case and spaces count). There is one
     grouping set and so no subtotal rows.
     """
-    rates = bounded_broadcast(pay_rates.select(F.col("owner").alias("_owner"),
-                                               F.col("pay").alias("_rate")))
+    rates = pay_rates.select(F.col("owner").alias("_owner"), F.col("pay").alias("_rate"))
     rows = (savings_rows(cat)
             .join(rates, F.col("owner") == F.col("_owner"), "left")
             .withColumn("pay", pay_of(F.col("owner"), F.col("_rate"))))

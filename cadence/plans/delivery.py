@@ -19,7 +19,7 @@ from cadence.functions.text import decimal_text, sheet_date_text, sheet_timestam
 from cadence.operators import history, outputs, runs, shaping
 from cadence.operators.catalog import catalog as first_rows
 from cadence.plans.common import CATALOG_SQL, DEFAULT_AS_OF, DEFAULT_DAY_END, load_catalog, table
-from cadence.session import new_output_path, output_root
+from cadence.session import checkpoint, new_output_path, output_root
 from cadence.sources.files import write_named_csv_files
 from cadence.sources.tables import write_table
 
@@ -132,9 +132,10 @@ def catalog_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     hour = F.date_trunc("hour", d.ts(as_of)).cast("timestamp_ntz")
     path = snapshot_path or f"{output_root(spark)}/catalog_snapshot"
     tasks = table(spark, data_dir, "report_tasks")
-    if not tasks.isEmpty():
-        (tasks.withColumn("snapshot_ts", hour).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_ts").parquet(path))
+    if tasks.isEmpty():
+        return tasks.select("id", "extract_row", hour.alias("snapshot_ts"))
+    (tasks.withColumn("snapshot_ts", hour).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_ts").parquet(path))
     snap = spark.read.parquet(path).withColumn("snapshot_ts", F.col("snapshot_ts").cast("timestamp_ntz"))
     return snap.where(F.col("snapshot_ts") == hour).select("id", "extract_row", "snapshot_ts")
 
@@ -183,7 +184,8 @@ def csv_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: st
 
     Files go to ``root/<data_storage_id>/<dated name>`` (``root`` is a fresh
     folder by default) with a header and no index; writing again replaces
-    them. Returns ``(id, folder, file_name, rows)`` per file.
+    them. Of tasks that share a path, the one with the smallest id writes
+    there and each other one in a subfolder named by its id. Returns ``(id, folder, file_name, rows)`` per file.
     """
     cat = load_catalog(spark, data_dir).where(F.lower("data_storage_type") == "csv")
     names = shaping.dated_name(cat, as_of).select(
@@ -194,9 +196,13 @@ def csv_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: st
                           "last_action", "run_type")
             .join(names, "id"))
     path = root or new_output_path(spark, "csv_export")
-    files = write_named_csv_files(rows, path, "folder", "file_name", ["rank"],
-                                  ["task_id", "rank", "seq", "error_timestamp", "last_action", "run_type"])
-    return names.join(files, ["folder", "file_name"]).select("id", "folder", "file_name", "rows")
+    first = names.join(rows.select("id").distinct(), "id", "left_semi").groupBy("folder", "file_name").agg(F.min("id").alias("_first"))
+    placed = names.join(first, ["folder", "file_name"]).withColumn(
+        "place", F.when(F.col("id") == F.col("_first"), F.col("folder")).otherwise(F.concat_ws("/", "folder", "id")))
+    files = checkpoint(write_named_csv_files(
+        rows.join(placed.select("id", "place"), "id"), path, "place", "file_name", ["rank"],
+        ["task_id", "rank", "seq", "error_timestamp", "last_action", "run_type"]).withColumnRenamed("folder", "place"))
+    return placed.join(files, ["place", "file_name"]).select("id", "folder", "file_name", "rows")
 
 
 def latest_output_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

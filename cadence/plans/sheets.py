@@ -3,13 +3,14 @@ report rows, profiling grids and exporting workbooks."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import history
 from cadence.operators import sheets as ops
 from cadence.plans.common import CATALOG_SQL, load_catalog, table
-from cadence.session import new_output_path
+from cadence.session import checkpoint, new_output_path
 from cadence.sources.tables import write_table
 from cadence.sources.workbook import workbook_files
 
@@ -70,14 +71,17 @@ def range_append(spark: SparkSession, data_dir: str, grid_path: str | None = Non
     by default) and returned.
     """
     tasks = _sheet_sinks(spark, data_dir).where(F.col("append"))
-    cells = ops.range_append(_cells(spark, data_dir), ops.task_ranges(tasks, "data_storage_id"),
-                             error_payload(spark, data_dir))
+    present = _cells(spark, data_dir).select("workbook", "sheet", "row")
+    if grid_path is not None:
+        try:
+            present = present.unionByName(spark.read.parquet(grid_path).select("workbook", "sheet", "row"))
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+    # Placed before the grid changes, which decides where they go.
+    cells = checkpoint(ops.range_append(present, ops.task_ranges(tasks, "data_storage_id"), error_payload(spark, data_dir)))
     path = grid_path or new_output_path(spark, "range_append")
     write_table(cells.withColumn("kind", F.lit("string")), path, mode="append")
-    if grid_path is None:
-        # A fresh table holds exactly the appended cells: read them back
-        # rather than computing them again.
-        return spark.read.parquet(path).select(*cells.columns)
     return cells
 
 

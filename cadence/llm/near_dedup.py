@@ -5,7 +5,8 @@ labels. For each label all sets are sorted by it, so that sets which agree on
 a long prefix become neighbours. A region of neighbours is compared at the
 prefix depth that its size allows: sparse regions at a shallow depth, crowded
 ones deeper. Proposed pairs are confirmed on the full sets, and confirmed
-links are joined into groups.
+links are joined into groups. Sets with more close neighbours than they could
+propose are then compared with everything close to them in other groups.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from cadence.sources.tables import read_table
 ORDERS, DEPTH = 12, 8
 #: Neighbours must agree on this many values at least; regions up to this size are compared as a whole.
 LEAST_DEPTH, REGION = 2, 1024
-#: Closest neighbours that each set proposes in each region, besides the region's centre.
+#: Closest neighbours that each set proposes first in each region, besides the region's centre.
 PARTNERS = 6
 #: Proposals whose signatures agree on a share less than the similarity asked for by this much are dropped: over four standard errors.
 SLACK = 0.175
@@ -89,8 +90,8 @@ def _profile(width: int):
     return profile
 
 
-def _propose(sketches: np.ndarray, least: int) -> np.ndarray:
-    """(row, partner, rank) in one region; rank 0 is the closest partner or the region's centre."""
+def _agreement(sketches: np.ndarray) -> np.ndarray:
+    """On how many values each two sketches agree; -1 for a sketch with itself."""
     m = len(sketches)
     if m <= 48:
         same = (sketches[:, None, :] == sketches[None, :, :]).sum(axis=2, dtype=np.int16)
@@ -99,6 +100,17 @@ def _propose(sketches: np.ndarray, least: int) -> np.ndarray:
         for column in sketches.T:
             same += column[:, None] == column[None, :]
     np.fill_diagonal(same, -1)
+    return same
+
+
+def _propose(sketches: np.ndarray, least: int) -> np.ndarray:
+    """(row, partner, rank) in one region; rank 0 is the closest partner or the region's centre.
+
+    A row that may have more partners than it can propose is also paired with
+    itself, at rank 2.
+    """
+    same = _agreement(sketches)
+    m = len(same)
     k = min(PARTNERS, m - 1)
     best = np.argpartition(-same, k - 1, axis=1)[:, :k]
     scores = np.take_along_axis(same, best, axis=1)
@@ -108,7 +120,18 @@ def _propose(sketches: np.ndarray, least: int) -> np.ndarray:
     centre = int(np.where(same >= least, same, 0).sum(axis=1, dtype=np.int64).argmax())
     out = np.stack([rows, best.ravel(), np.minimum(ranks, 1)], axis=1)[scores.ravel() >= least]
     hub = np.flatnonzero(same[centre] >= least)
-    return np.concatenate([out, np.stack([hub, np.full_like(hub, centre), np.zeros_like(hub)], axis=1)])
+    full = np.flatnonzero(scores[:, -1] >= least) if m - 1 > k else np.array([], np.int64)
+    return np.concatenate([out, np.stack([hub, np.full_like(hub, centre), np.zeros_like(hub)], axis=1),
+                           np.stack([full, full, np.full_like(full, 2)], axis=1)])
+
+
+def _between(sketches: np.ndarray, groups: np.ndarray, least: int) -> np.ndarray:
+    """(row, partner, 1) for all close rows of different groups in one region."""
+    if (groups == groups[0]).all():
+        return np.empty((0, 3), np.int64)
+    close = np.triu((_agreement(sketches) >= least) & (groups[:, None] != groups[None, :]))
+    rows, partners = np.nonzero(close)
+    return np.stack([rows, partners, np.ones_like(rows)], axis=1)
 
 
 def _regions(labels: np.ndarray, lo: int, hi: int, depth: int) -> Iterator[tuple[int, int]]:
@@ -126,16 +149,17 @@ def _regions(labels: np.ndarray, lo: int, hi: int, depth: int) -> Iterator[tuple
             yield from _regions(labels, a, b, depth + 1)
 
 
-def _neighbours(similarity: float):
+def _neighbours(similarity: float, grouped: bool = False):
+    """Proposals from rows sorted by tree and label; if ``grouped``, all those between the groups in the last column."""
     least = int(np.ceil((similarity - SLACK) * _HASHES))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ = None
         schema = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("rank", pa.int32())])
 
-        def pairs(labels, sketches, sets):
+        def pairs(labels, sketches, sets, *groups):
             for lo, hi in _regions(labels, 0, len(labels), LEAST_DEPTH + 1):
-                found = _propose(sketches[lo:hi], least)
+                found = _between(sketches[lo:hi], groups[0][lo:hi], least) if grouped else _propose(sketches[lo:hi], least)
                 if len(found):
                     x, y = sets[lo + found[:, 0]], sets[lo + found[:, 1]]
                     first = np.minimum(x, y), np.maximum(x, y)
@@ -148,6 +172,8 @@ def _neighbours(similarity: float):
             tree = batch.column(0).to_numpy(zero_copy_only=False).astype(np.uint32)
             whole = lambda i, kind, size: np.frombuffer(b"".join(batch.column(i).to_pylist()), kind).reshape(n, size)
             new = (np.column_stack([tree, whole(1, ">u4", DEPTH)]), whole(2, np.uint8, _HASHES), np.array(batch.column(3).to_pylist(), object))
+            if grouped:
+                new += (batch.column(4).to_numpy(),)
             rows = new if open_ is None else tuple(np.concatenate(x) for x in zip(open_, new))
             # The last region may go on in the next batch, unless it is crowded already.
             labels = rows[0]
@@ -205,9 +231,14 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         F.min("one").alias("one"), F.first("labels").alias("labels"), F.first("sketch").alias("sketch"))
     size = 4 * DEPTH
     trees = sets.select("set", "sketch", F.posexplode(F.array(*[F.substring("labels", size * t + 1, size) for t in range(ORDERS)])).alias("tree", "label"))
-    proposed = (trees.repartitionByRange("tree", "label", "set").sortWithinPartitions("tree", "label")
-                .select("tree", "label", "sketch", "set").mapInArrow(_neighbours(percent / 100), "a binary, b binary, rank int"))
-    proposed = store(proposed.groupBy("a", "b").agg(F.min("rank").alias("rank")), "pairs")
+
+    def neighbours(rows: DataFrame, *group: str) -> DataFrame:
+        ordered = rows.repartitionByRange("tree", "label", "set").sortWithinPartitions("tree", "label")
+        return ordered.select("tree", "label", "sketch", "set", *group).mapInArrow(
+            _neighbours(percent / 100, bool(group)), "a binary, b binary, rank int")
+
+    found = store(neighbours(trees).groupBy("a", "b").agg(F.min("rank").alias("rank")), "pairs")
+    proposed, crowded = found.where("rank < 2"), found.where("rank = 2").select(F.col("a").alias("set"))
     # The text of one document stands for each set that is in a pair.
     ends = proposed.select(F.col("a").alias("set")).unionByName(proposed.select(F.col("b").alias("set"))).distinct()
     named = sets.select("set", "one.*").join(ends, "set")
@@ -222,13 +253,17 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     group = components(links, "a", "b")
     of = lambda s: group.select(F.col("id").alias(s), F.col("component").alias(f"group_{s}"))
     rest = proposed.where("rank > 0").join(of("a"), "a", "left").join(of("b"), "b", "left").where("group_a IS NULL OR group_b IS NULL OR group_a <> group_b")
-    more = store(confirmed(rest.select("a", "b")), "links")
+    # What crowded sets could not propose: everything close to them outside their own group.
+    apart = crowded.join(of("set"), "set", "left").select("set", F.xxhash64(F.coalesce("group_set", "set")).alias("group"))
+    missed = neighbours(trees.join(apart, "set"), "group").select("a", "b").join(proposed.where("rank = 0"), ["a", "b"], "left_anti")
+    more = store(confirmed(rest.select("a", "b").unionByName(missed).distinct()), "links")
     groups = components(links.unionByName(more), "a", "b")
-    first = profiled.join(groups.select(F.col("id").alias("set"), "component"), "set", "left").withColumn(
+    first = profiled.select("id", "row", "n", "set").join(groups.select(F.col("id").alias("set"), "component"), "set", "left").withColumn(
         "component", F.coalesce("component", "set", F.col("row").cast("string").cast("binary")))
-    named = store(first.select("doc", "id", "row", F.col("n").alias("n_shingles"), "component"), "groups")
+    named = store(first.select("id", "row", F.col("n").alias("n_shingles"), "component"), "groups")
     least = named.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least"))
-    return named.join(least, "component").select("doc", "n_shingles", F.col("least.id").alias("component_id"), (F.col("row") == F.col("least.row")).alias("kept"))
+    found = named.join(least, "component").select("row", "n_shingles", F.col("least.id").alias("component_id"), (F.col("row") == F.col("least.row")).alias("kept"))
+    return profiled.select("row", "doc").join(found, "row").select("doc", "n_shingles", "component_id", "kept")
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:

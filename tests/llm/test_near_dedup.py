@@ -54,6 +54,18 @@ def test_groups(spark):
     assert near_dedup.near_groups(docs.where("false")).count() == 0
 
 
+def test_links_beyond_the_first_proposals(spark, monkeypatch):
+    # Many texts that almost reach the threshold with each other, and few that pass it.
+    monkeypatch.setattr(near_dedup, "PARTNERS", 1)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    texts = [edited(rng, base, rng.randint(5, 12)) for _ in range(150)]
+    _, groups = all_pairs(texts, 4, 80)
+    assert 5 < len(set(groups)) < 145
+    out = near_dedup.near_groups(documents(spark, texts), width=4).collect()
+    assert {r.doc.doc_id: r.component_id for r in out} == dict(enumerate(groups))
+
+
 def test_crowded_regions_are_cut_deeper(monkeypatch):
     monkeypatch.setattr(near_dedup, "REGION", 32)
     labels = np.array(sorted([0, 7, *[(i * 7919 + k) % 3 for k in range(near_dedup.DEPTH - 1)]] for i in range(300)) + [[0, 8] + [0] * 7] * 100, np.uint32)

@@ -34,11 +34,13 @@ LEAST_DEPTH, REGION = 2, 1024
 PARTNERS = 6
 #: Proposals whose signatures agree on a share less than the similarity asked for by this much are dropped: over four standard errors.
 SLACK = 0.175
+#: Hash values in the finer sketch of sets with many close neighbours, and four standard errors of it.
+FINE, FINE_SLACK = 1024, 0.05
 
 _HASHES = ORDERS * DEPTH
 _RANDOM = np.random.default_rng(23)
-_FACTORS = _RANDOM.integers(1, 2**63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _RANDOM.integers(0, 2**63, _HASHES, dtype=np.uint64)
+_FACTORS = _RANDOM.integers(1, 2**63, FINE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_OFFSETS = _RANDOM.integers(0, 2**63, FINE, dtype=np.uint64)
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -65,15 +67,24 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return np.unique(_mixed(total))
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
-    """Smallest value of each hash function over the set."""
-    out = np.full(_HASHES, 2**32 - 1, np.uint32)
-    for i in range(0, len(hashes), 2048):
-        part = (hashes[i:i + 2048, None] * _FACTORS + _OFFSETS) >> np.uint64(32)
+def signature(hashes: np.ndarray, size: int = _HASHES) -> np.ndarray:
+    """Smallest value of each of the first ``size`` hash functions over the set."""
+    out = np.full(size, 2**32 - 1, np.uint32)
+    step = 2048 * _HASHES // size
+    for i in range(0, len(hashes), step):
+        part = (hashes[i:i + step, None] * _FACTORS[:size] + _OFFSETS[:size]) >> np.uint64(32)
         out = np.minimum(out, part.min(axis=0).astype(np.uint32))
     return out
 
 
+def _fine_sketch(width: int):
+    @F.pandas_udf("binary")
+    def sketch(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: signature(shingles(text, width), FINE).astype(np.uint8).tobytes())
+
+    return sketch
+
+
 def _profile(width: int):
     @F.pandas_udf("n long, set binary, labels binary, sketch binary")
     def profile(texts: pd.Series) -> pd.DataFrame:
@@ -125,12 +136,15 @@ def _propose(sketches: np.ndarray, least: int) -> np.ndarray:
                            np.stack([full, full, np.full_like(full, 2)], axis=1)])
 
 
-def _between(sketches: np.ndarray, groups: np.ndarray, least: int) -> np.ndarray:
-    """(row, partner, 1) for all close rows of different groups in one region."""
+def _between(sketches: np.ndarray, groups: np.ndarray, least: int, fine_least: int) -> np.ndarray:
+    """(row, partner, 1) for all rows of different groups in one region that are close by their fine sketches."""
     if (groups == groups[0]).all():
         return np.empty((0, 3), np.int64)
-    close = np.triu((_agreement(sketches) >= least) & (groups[:, None] != groups[None, :]))
-    rows, partners = np.nonzero(close)
+    rows, partners = np.nonzero(np.triu((_agreement(sketches[:, :_HASHES]) >= least) & (groups[:, None] != groups[None, :])))
+    close = [np.empty(0, bool)]
+    for i in range(0, len(rows), 4096):
+        close.append((sketches[rows[i:i + 4096]] == sketches[partners[i:i + 4096]]).sum(axis=1) >= fine_least)
+    rows, partners = rows[np.concatenate(close)], partners[np.concatenate(close)]
     return np.stack([rows, partners, np.ones_like(rows)], axis=1)
 
 
@@ -150,8 +164,9 @@ def _regions(labels: np.ndarray, lo: int, hi: int, depth: int) -> Iterator[tuple
 
 
 def _neighbours(similarity: float, grouped: bool = False):
-    """Proposals from rows sorted by tree and label; if ``grouped``, all those between the groups in the last column."""
+    """Proposals from rows sorted by tree and label; if ``grouped``, all those between the groups in the last column, by fine sketches."""
     least = int(np.ceil((similarity - SLACK) * _HASHES))
+    fine_least = int(np.ceil((similarity - FINE_SLACK) * FINE))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ = None
@@ -159,7 +174,7 @@ def _neighbours(similarity: float, grouped: bool = False):
 
         def pairs(labels, sketches, sets, *groups):
             for lo, hi in _regions(labels, 0, len(labels), LEAST_DEPTH + 1):
-                found = _between(sketches[lo:hi], groups[0][lo:hi], least) if grouped else _propose(sketches[lo:hi], least)
+                found = _between(sketches[lo:hi], groups[0][lo:hi], least, fine_least) if grouped else _propose(sketches[lo:hi], least)
                 if len(found):
                     x, y = sets[lo + found[:, 0]], sets[lo + found[:, 1]]
                     first = np.minimum(x, y), np.maximum(x, y)
@@ -171,7 +186,7 @@ def _neighbours(similarity: float, grouped: bool = False):
                 continue
             tree = batch.column(0).to_numpy(zero_copy_only=False).astype(np.uint32)
             whole = lambda i, kind, size: np.frombuffer(b"".join(batch.column(i).to_pylist()), kind).reshape(n, size)
-            new = (np.column_stack([tree, whole(1, ">u4", DEPTH)]), whole(2, np.uint8, _HASHES), np.array(batch.column(3).to_pylist(), object))
+            new = (np.column_stack([tree, whole(1, ">u4", DEPTH)]), whole(2, np.uint8, FINE if grouped else _HASHES), np.array(batch.column(3).to_pylist(), object))
             if grouped:
                 new += (batch.column(4).to_numpy(),)
             rows = new if open_ is None else tuple(np.concatenate(x) for x in zip(open_, new))
@@ -248,16 +263,24 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         side = lambda s: texts.select(F.col("set").alias(s), F.col("text").alias(f"text_{s}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(_confirm(width, percent)("text_a", "text_b")).select("a", "b")
 
+    def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        """Pairs of sets that are not in the same group yet."""
+        of = lambda s: groups.select(F.col("id").alias(s), F.col("component").alias(f"group_{s}"))
+        return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(
+            "group_a IS NULL OR group_b IS NULL OR group_a <> group_b").select("a", "b")
+
     # Closest pairs first: they join most groups, and the others matter only between groups.
     links = store(confirmed(proposed.where("rank = 0")), "links")
-    group = components(links, "a", "b")
-    of = lambda s: group.select(F.col("id").alias(s), F.col("component").alias(f"group_{s}"))
-    rest = proposed.where("rank > 0").join(of("a"), "a", "left").join(of("b"), "b", "left").where("group_a IS NULL OR group_b IS NULL OR group_a <> group_b")
-    # What crowded sets could not propose: everything close to them outside their own group.
-    apart = crowded.join(of("set"), "set", "left").select("set", F.xxhash64(F.coalesce("group_set", "set")).alias("group"))
-    missed = neighbours(trees.join(apart, "set"), "group").select("a", "b").join(proposed.where("rank = 0"), ["a", "b"], "left_anti")
-    more = store(confirmed(rest.select("a", "b").unionByName(missed).distinct()), "links")
+    groups = components(links, "a", "b")
+    more = store(confirmed(apart(proposed.where("rank = 1"), groups)), "links")
     groups = components(links.unionByName(more), "a", "b")
+    # What crowded sets could not propose: everything close to them outside their own group.
+    crowded = crowded.join(groups.withColumnRenamed("id", "set"), "set", "left").join(texts, "set").select(
+        "set", F.xxhash64(F.coalesce("component", "set")).alias("group"), _fine_sketch(width)("text").alias("sketch"))
+    missed = neighbours(trees.drop("sketch").join(store(crowded, "crowded"), "set"), "group").select("a", "b").distinct().join(proposed, ["a", "b"], "left_anti")
+    last = store(confirmed(missed), "links")
+    if not last.isEmpty():
+        groups = components(links.unionByName(more).unionByName(last), "a", "b")
     first = profiled.select("id", "row", "n", "set").join(groups.select(F.col("id").alias("set"), "component"), "set", "left").withColumn(
         "component", F.coalesce("component", "set", F.col("row").cast("string").cast("binary")))
     named = store(first.select("id", "row", F.col("n").alias("n_shingles"), "component"), "groups")

@@ -2,21 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.session import new_output_path
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+#: Folders that :func:`store` made in this thread since the last :func:`drop_stored`.
+_stored: ContextVar[tuple[str, ...]] = ContextVar("stored", default=())
+
+
+def store(df: DataFrame, name: str, result: bool = False) -> DataFrame:
     """``df`` written as Parquet to a fresh folder of the shared checkpoint
     folder and read back. Later steps then start from the written rows, also
-    after an executor is lost."""
+    after an executor is lost. A ``result`` outlives :func:`drop_stored`."""
     path = new_output_path(df.sparkSession, name)
+    if not result:
+        _stored.set((*_stored.get(), path))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drop_stored(spark: SparkSession, needed: DataFrame) -> None:
+    """Delete the tables that :func:`store` made in this thread, but for
+    results and what ``needed`` reads. Call it once everything computed from
+    them has been written."""
+    read = needed.inputFiles()
+    kept = []
+    for path in _stored.get():
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if any(f"/{folder.getName()}/" in file for file in read):
+            kept.append(path)
+        else:
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _stored.set(tuple(kept))
+
+
 def whole_row(df: DataFrame) -> Column:
     """All columns of ``df`` as one struct, so that names inside it cannot
     clash with the columns that an operator adds."""

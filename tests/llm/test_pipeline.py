@@ -15,7 +15,7 @@ def test_stages(spark, small_dir):
     docs = read_table(spark, small_dir, "documents")
     columns, before = docs.columns, docs.count()
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = store(stage(spark, docs, small_dir), "stage")
+        docs = store(stage(spark, docs, small_dir), "stage", result=True)
         assert docs.columns == columns, name
     kept = {r.doc_id for r in docs.select("doc_id").collect()}
     assert 0.5 * before < len(kept) < before

@@ -66,6 +66,17 @@ def test_links_beyond_the_first_proposals(spark, monkeypatch):
     assert {r.doc.doc_id: r.component_id for r in out} == dict(enumerate(groups))
 
 
+def test_crowded_sets_meet_all_close_sets_of_other_groups(monkeypatch):
+    monkeypatch.setattr(near_dedup, "PARTNERS", 1)
+    sketches = np.tile(np.arange(near_dedup.FINE).astype(np.uint8), (6, 1))
+    sketches[5, 500:] += 1  # close by the short sketch only
+    short = near_dedup._propose(sketches[:, :near_dedup._HASHES], 60)
+    assert {(a, b) for a, b, rank in short.tolist() if rank == 2} == {(i, i) for i in range(6)}
+    found = near_dedup._between(sketches, np.array([1, 1, 1, 2, 2, 2]), 60, 768)
+    assert {(a, b) for a, b, _ in found.tolist()} == {(a, b) for a in range(3) for b in (3, 4)}
+    assert len(near_dedup._between(sketches, np.ones(6), 60, 768)) == 0
+
+
 def test_crowded_regions_are_cut_deeper(monkeypatch):
     monkeypatch.setattr(near_dedup, "REGION", 32)
     labels = np.array(sorted([0, 7, *[(i * 7919 + k) % 3 for k in range(near_dedup.DEPTH - 1)]] for i in range(300)) + [[0, 8] + [0] * 7] * 100, np.uint32)

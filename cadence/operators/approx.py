@@ -68,7 +68,8 @@ def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
     partial = df.select(F.col(column)).mapInPandas(summarize, "key string, count bigint")
     summed = partial.groupBy("key").agg(F.sum("count").alias("count"))
     # Merged counters: keep the k largest and subtract the (k+1)-th largest.
-    top = summed.orderBy(F.col("count").desc(), F.col("key")).limit(k + 1)
+    # Summaries depend on the order of rows, so cut and counters must come from one evaluation.
+    top = checkpoint(summed.orderBy(F.col("count").desc(), F.col("key")).limit(k + 1))
     cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0))).first()[0] or 0
     return top.where(F.col("count") > cut).select("key", (F.col("count") - F.lit(cut)).alias("count"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import dates as d
 from cadence.operators.history import distinct_errors, distinct_updates, failure_status
+from cadence.operators.shaping import number_rows
 
 #: Sources whose rows are written to a sink.
 ROW_SOURCES = ("sql", "csv", "google sheets")
@@ -68,6 +69,49 @@ def empty_result_policy(runs: DataFrame, cat: DataFrame) -> DataFrame:
     return t.withColumn("action", action).select("run_id", "task_id", "action", write.alias("write"))
 
 
+def run_records(log: DataFrame, as_of) -> dict[str, DataFrame]:
+    """Rows that finished runs add to ``task_updates``, ``run_metrics`` and
+    ``task_errors``, in the columns of those tables.
+
+    ``log`` has one row per run: ``id``, ``action``, ``error``, ``run_type``,
+    ``requested``, ``started`` (seconds after ``as_of``), ``input_seconds`` and
+    ``output_seconds``. A run without error completed: it sets the last run and
+    clears the request. Tests and cycle tasks leave only their errors. Ids
+    count up from the microsecond of ``as_of``, so those of later runs are larger.
+    """
+    def at(seconds: Column) -> Column:
+        none = F.lit(0)
+        return d.ts(as_of) + F.make_dt_interval(none, none, none, seconds.cast("decimal(18,6)"))
+
+    def numbered(df: DataFrame, name: str) -> DataFrame:
+        return number_rows(df, "_n").withColumn(name, F.unix_micros(d.ts(as_of).cast("timestamp")) + F.col("_n")).drop("_n")
+
+    def update(action: str, when: str, on: Column) -> Column:
+        return F.when(on, F.struct(F.lit(action).alias("action"), F.col(when).alias("updated_at")))
+
+    spent = F.col("input_seconds") + F.col("output_seconds")
+    runs = log.where("action <> 'not_ready'").select(
+        "*", F.col("id").alias("task_id"), at(F.col("started")).alias("begun"), at(F.col("started") + spent).alias("ended"))
+    complete = F.col("error").isNull()
+    counted = runs.where(~F.col("run_type").isin("Testing", "Cycle"))
+    updates = counted.select("task_id", F.inline(F.array_compact(F.array(
+        update("attempt", "begun", F.lit(True)), update("success", "ended", complete),
+        update("clear_request", "ended", complete & _flag("requested"))))))
+    zero = F.lit(0).cast("bigint")
+    return {
+        "task_updates": numbered(updates, "update_id").select(
+            "update_id", "task_id", "action", "updated_at", F.col("updated_at").alias("received_at")),
+        "run_metrics": counted.where(complete).select(
+            "task_id", spent.alias("total_time"), F.col("input_seconds").alias("data_retrieval_time"),
+            F.col("output_seconds").alias("data_storage_time"), zero.alias("file_storage_time"), zero.alias("reserved"),
+            "run_type", F.col("ended").alias("recorded_at")),
+        "task_errors": numbered(runs.where(~complete), "seq").select(
+            "seq", "task_id", F.when(F.col("action").isin("input_failed", "error"), "Task Input").otherwise("Task Output").alias("last_action"),
+            F.lit(None).cast("string").alias("last_function"), "error", F.col("ended").alias("error_timestamp"),
+            F.col("begun").alias("last_attempt"), "run_type", F.col("ended").alias("logged_at")),
+    }
+
+
 def failure_rate_by_source(outcomes: DataFrame) -> DataFrame:
     """Share of incomplete run attempts per (source, sink)."""
     return (outcomes.groupBy(F.col("_source").alias("source"), F.col("_sink").alias("sink"))
@@ -163,9 +207,8 @@ def status_history(updates: DataFrame, bucket: str = "hour") -> DataFrame:
     starts = (u.join(ends, ["task_id", "_bucket"]).withColumn("_prev", prev)
               .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("status")))
               .select("task_id", "_bucket", "updated_at", "update_id", "status"))
-    following = by_bucket.rowsBetween(1, Window.unboundedFollowing)
     first_after = (starts.groupBy("task_id", "_bucket").agg(F.min("updated_at").alias("_first"))
-                   .withColumn("_after", F.min("_first").over(following))
+                   .withColumn("_after", F.lead("_first").over(by_bucket))
                    .select("task_id", "_bucket", "_after"))
     valid_to = F.coalesce(F.lead("updated_at").over(in_bucket), F.col("_after"))
     return (starts.join(first_after, ["task_id", "_bucket"])

@@ -193,13 +193,43 @@ def cycle_core(edges: DataFrame) -> DataFrame:
         e = kept
 
 
+def _outermost(edges: DataFrame) -> DataFrame:
+    """``(id, above, below)``: the smallest ids that lead to each node and that
+    it leads to, itself included. Labels spread along all edges at once, so
+    there is one row per node however many paths there are."""
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    labels, seen = ends.select("id", F.col("id").alias("above"), F.col("id").alias("below")), None
+    none = F.lit(None).cast("bigint")
+    while True:
+        labels = _checkpoint(labels)
+        state = labels.agg(F.sum(F.col("above").cast("decimal(38,0)")), F.sum(F.col("below").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return labels
+        seen = state
+        down = edges.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "above", none.alias("below"))
+        up = edges.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), none.alias("above"), "below")
+        labels = labels.unionByName(down).unionByName(up).groupBy("id").agg(F.min("above").alias("above"), F.min("below").alias("below"))
+
+
 def strongly_connected(edges: DataFrame) -> DataFrame:
     """``(id, cycle_group, group_size)`` for every node lying on a directed
     cycle (a self-edge counts); the group is the smallest id of its strongly
-    connected component."""
-    core = cycle_core(edges)
-    reach = reachability(core).select("src", "dst")
-    back = reach.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    mutual = reach.join(back, ["src", "dst"], "left_semi")
-    return (mutual.groupBy(F.col("dst").alias("id"))
-            .agg(F.min("src").alias("cycle_group"), F.count(F.lit(1)).cast("int").alias("group_size")))
+    connected component.
+
+    A node whose smallest ids above and below are the same lies on a cycle with
+    that id. The others go on among nodes with equal labels, as a component's
+    nodes share both; each round settles at least the smallest id that is left.
+    """
+    core = left = cycle_core(edges)
+    groups = core.where("false").select(F.col("src").alias("id"), F.col("src").alias("cycle_group"))
+    while not left.isEmpty():
+        labels = _outermost(left)
+        groups = groups.unionByName(labels.where("above = below").select("id", F.col("above").alias("cycle_group")))
+        rest = labels.where("above <> below")
+        left = cycle_core(left.join(rest.withColumnRenamed("id", "src"), "src")
+                          .join(rest.withColumnRenamed("id", "dst"), ["dst", "above", "below"], "left_semi"))
+    sizes = groups.groupBy("cycle_group").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
+    loops = core.where("src = dst").select(F.col("src").alias("id"), F.lit(True).alias("loop"))
+    # A node between two cycles is settled on its own, but lies on none.
+    return (groups.join(sizes, "cycle_group").join(loops, "id", "left").where("group_size > 1 OR loop")
+            .select("id", "cycle_group", "group_size"))

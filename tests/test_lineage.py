@@ -51,6 +51,16 @@ def test_cycles_and_components(spark):
     assert comp == {1: 1, 2: 1, 3: 1, 5: 1, 4: 4, 6: 6}
 
 
+def test_nodes_between_cycles_lie_on_none(spark):
+    # Two cycles (5, 6) and (2, 9, 7) with 1 and 8 on paths between them, and a chain of cycles in falling order.
+    edges = [(5, 6), (6, 5), (6, 1), (1, 8), (8, 2), (2, 9), (9, 7), (7, 2), (5, 9),
+             (40, 41), (41, 40), (41, 30), (30, 31), (31, 30), (31, 20), (20, 20)]
+    got = {r["id"]: (r["cycle_group"], r["group_size"]) for r in graph.strongly_connected(
+        spark.createDataFrame(edges, "src bigint, dst bigint")).collect()}
+    assert got == {5: (5, 2), 6: (5, 2), 2: (2, 3), 9: (2, 3), 7: (2, 3), 40: (40, 2), 41: (40, 2), 30: (30, 2), 31: (30, 2), 20: (20, 1)}
+    assert graph.strongly_connected(spark.createDataFrame([(1, 2)], "src bigint, dst bigint")).count() == 0
+
+
 def test_unknown_token_kinds(spark):
     cat = _cat(spark, {1: "2,, abc,12a, 99", 2: None})
     got = sorted((r["position"], r["token"], r["problem"]) for r in graph.unknown_dependencies(cat).collect())

@@ -22,6 +22,8 @@ MIN_WORDS = 50
 MAX_REPEATED = 50
 #: A host is rejected if its shrunk failure rate is above this.
 MAX_HOST_FAILURES = 0.8
+#: Parts that the documents of a host are dealt into when its verdict comes back to them.
+HOST_PARTS = 32
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -105,7 +107,10 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", keep: list[
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     judged = store(m.withColumn("base_failed", failed), "quality")
     bad = host_rates(judged, "host", "base_failed").where(F.col("failure_rate") > max_host_failures)
-    return (judged.join(bad.select("host", "failure_rate"), "host", "left")
+    # A host may own a large share of the documents: its verdict is repeated, and its documents are dealt over the copies.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part")
+    dealt = judged.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(HOST_PARTS)).cast("int"))
+    return (dealt.join(bad.select("host", "failure_rate", parts), ["host", "part"], "left")
             .select("doc", *MEASURES, "base_failed", F.col("failure_rate").alias("host_failure_rate"),
                     (~F.col("base_failed") & F.col("failure_rate").isNull()).alias("kept")))
 

@@ -59,8 +59,9 @@ def stream_error_rate_hourly(spark: SparkSession, data_dir: str, target: str | N
     target, checkpoint = _paths(spark, "stream_error_rate_hourly", target, checkpoint)
     src = file_stream(spark, table_path(data_dir, "task_errors"), max_files)
     run_available(jobs.start_hourly_error_rate(src, target, checkpoint, NOW))
-    return latest_rows(spark, target, ["window_start", "last_action"]).select(
-        "window_start", "last_action", "n_errors", "n_tasks")
+    counts = latest_rows(spark, target, ["window_start", "last_action", "task_id"])
+    return counts.groupBy("window_start", "last_action").agg(
+        F.sum("n_errors").alias("n_errors"), F.count("task_id").alias("n_tasks"))
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, target: str | None = None,

@@ -84,13 +84,13 @@ def start_failure_counts(errors: DataFrame, changelog: str, checkpoint: str,
 
 
 def hourly_error_rate(errors: DataFrame) -> DataFrame:
-    """Errors and distinct tasks per clock hour and failing stage."""
+    """Errors per clock hour, failing stage and task: one number of state for
+    each, from which readers count errors and tasks per stage."""
     e = (errors.withColumn("_event", event_time("error_timestamp"))
          .withWatermark("_event", LATENESS).dropDuplicatesWithinWatermark(["seq"]))
-    agg = e.groupBy(F.window("_event", "1 hour").alias("w"), "last_action").agg(
-        F.count(F.lit(1)).alias("n_errors"), F.collect_set("task_id").alias("_tasks"))
-    return agg.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "last_action",
-                      "n_errors", F.size("_tasks").cast("bigint").alias("n_tasks"))
+    agg = e.groupBy(F.window("_event", "1 hour").alias("w"), "last_action", "task_id").agg(
+        F.count(F.lit(1)).alias("n_errors"))
+    return agg.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "last_action", "task_id", "n_errors")
 
 
 def start_hourly_error_rate(errors: DataFrame, changelog: str, checkpoint: str,

@@ -6,7 +6,9 @@ a long prefix become neighbours. A region of neighbours is compared at the
 prefix depth that its size allows: sparse regions at a shallow depth, crowded
 ones deeper. Proposed pairs are confirmed on the full sets, and confirmed
 links are joined into groups. Sets with more close neighbours than they could
-propose are then compared with everything close to them in other groups.
+propose, and all sets of regions that were not compared as a whole, are then
+compared with everything in their regions that belongs to other groups, however
+large the regions are.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ LEAST_DEPTH, REGION = 2, 1024
 PARTNERS = 6
 #: Proposals whose signatures agree on a share less than the similarity asked for by this much are dropped: over four standard errors.
 SLACK = 0.175
+#: Most sets on each side of one comparison between groups; larger regions take several.
+BLOCK = 4096
 #: Hash values in the finer sketch of sets with many close neighbours, and four standard errors of it.
 FINE, FINE_SLACK = 1024, 0.05
 
@@ -136,16 +140,27 @@ def _propose(sketches: np.ndarray, least: int) -> np.ndarray:
                            np.stack([full, full, np.full_like(full, 2)], axis=1)])
 
 
-def _between(sketches: np.ndarray, groups: np.ndarray, least: int, fine_least: int) -> np.ndarray:
-    """(row, partner, 1) for all rows of different groups in one region that are close by their fine sketches."""
-    if (groups == groups[0]).all():
-        return np.empty((0, 3), np.int64)
-    rows, partners = np.nonzero(np.triu((_agreement(sketches[:, :_HASHES]) >= least) & (groups[:, None] != groups[None, :])))
-    close = [np.empty(0, bool)]
-    for i in range(0, len(rows), 4096):
-        close.append((sketches[rows[i:i + 4096]] == sketches[partners[i:i + 4096]]).sum(axis=1) >= fine_least)
-    rows, partners = rows[np.concatenate(close)], partners[np.concatenate(close)]
-    return np.stack([rows, partners, np.ones_like(rows)], axis=1)
+def _between(sketches: np.ndarray, groups: np.ndarray, least: int, fine_least: int,
+             left: np.ndarray | None = None, right: np.ndarray | None = None) -> np.ndarray:
+    """(row, partner, 1) for all rows of different groups that are close by their fine sketches.
+
+    The row comes from ``left`` and its later partner from ``right``, by default from all rows.
+    """
+    left = np.arange(len(groups)) if left is None else left
+    right = np.arange(len(groups)) if right is None else right
+    out = [np.empty((0, 3), np.int64)]
+    columns = np.ascontiguousarray(sketches[right, :_HASHES].T)
+    for i in range(0, len(left), 256):
+        some = left[i:i + 256]
+        same = np.zeros((len(some), len(right)), np.uint8)
+        for mine, theirs in zip(sketches[some, :_HASHES].T, columns):
+            same += mine[:, None] == theirs[None, :]
+        x, y = np.nonzero((same >= least) & (groups[some][:, None] != groups[right][None, :]) & (some[:, None] < right[None, :]))
+        for j in range(0, len(x), 4096):
+            rows, partners = some[x[j:j + 4096]], right[y[j:j + 4096]]
+            close = (sketches[rows] == sketches[partners]).sum(axis=1) >= fine_least
+            out.append(np.stack([rows[close], partners[close], np.ones(close.sum(), np.int64)], axis=1))
+    return np.concatenate(out)
 
 
 def _regions(labels: np.ndarray, lo: int, hi: int, depth: int) -> Iterator[tuple[int, int]]:
@@ -163,22 +178,43 @@ def _regions(labels: np.ndarray, lo: int, hi: int, depth: int) -> Iterator[tuple
             yield from _regions(labels, a, b, depth + 1)
 
 
-def _neighbours(similarity: float, grouped: bool = False):
-    """Proposals from rows sorted by tree and label; if ``grouped``, all those between the groups in the last column, by fine sketches."""
+_PAIRS = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("rank", pa.int32())])
+
+
+def _named(sets: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+    """(row, partner, rank) with the names of the sets, the smaller first."""
+    x, y = sets[found[:, 0]], sets[found[:, 1]]
+    return pa.RecordBatch.from_arrays([pa.array(c.tolist(), pa.binary()) for c in (np.minimum(x, y), np.maximum(x, y))]
+                                      + [pa.array(found[:, 2], pa.int32())], schema=_PAIRS)
+
+
+def _uncompared(labels: np.ndarray, first: bool, last: bool) -> np.ndarray:
+    """Rows of regions that are not compared as a whole: the crowded ones, and the ``first`` and ``last`` if they may go on elsewhere."""
+    cuts = np.flatnonzero((labels[1:, :LEAST_DEPTH + 1] != labels[:-1, :LEAST_DEPTH + 1]).any(axis=1)) + 1
+    sizes = np.diff(np.concatenate([[0], cuts, [len(labels)]]))
+    cut = sizes > REGION
+    cut[0] |= first
+    cut[-1] |= last
+    return np.flatnonzero(np.repeat(cut, sizes))
+
+
+def _neighbours(similarity: float):
+    """Proposals from rows sorted by tree and label. Sets that may have more partners are paired with themselves, at rank 2."""
     least = int(np.ceil((similarity - SLACK) * _HASHES))
-    fine_least = int(np.ceil((similarity - FINE_SLACK) * FINE))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ = None
-        schema = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("rank", pa.int32())])
+        # Whether the first region may have begun in rows that are gone: in another partition or an earlier part.
+        begun = True
 
-        def pairs(labels, sketches, sets, *groups):
+        def pairs(labels, sketches, sets, last=False):
             for lo, hi in _regions(labels, 0, len(labels), LEAST_DEPTH + 1):
-                found = _between(sketches[lo:hi], groups[0][lo:hi], least, fine_least) if grouped else _propose(sketches[lo:hi], least)
+                found = _propose(sketches[lo:hi], least)
                 if len(found):
-                    x, y = sets[lo + found[:, 0]], sets[lo + found[:, 1]]
-                    first = np.minimum(x, y), np.maximum(x, y)
-                    yield pa.RecordBatch.from_arrays([pa.array(c.tolist(), pa.binary()) for c in first] + [pa.array(found[:, 2], pa.int32())], schema=schema)
+                    yield _named(sets[lo:hi], found)
+            rows = _uncompared(labels, begun, last)
+            if len(rows):
+                yield _named(sets, np.stack([rows, rows, np.full_like(rows, 2)], axis=1))
 
         for batch in batches:
             n = batch.num_rows
@@ -186,24 +222,62 @@ def _neighbours(similarity: float, grouped: bool = False):
                 continue
             tree = batch.column(0).to_numpy(zero_copy_only=False).astype(np.uint32)
             whole = lambda i, kind, size: np.frombuffer(b"".join(batch.column(i).to_pylist()), kind).reshape(n, size)
-            new = (np.column_stack([tree, whole(1, ">u4", DEPTH)]), whole(2, np.uint8, FINE if grouped else _HASHES), np.array(batch.column(3).to_pylist(), object))
-            if grouped:
-                new += (batch.column(4).to_numpy(),)
+            new = (np.column_stack([tree, whole(1, ">u4", DEPTH)]), whole(2, np.uint8, _HASHES), np.array(batch.column(3).to_pylist(), object))
             rows = new if open_ is None else tuple(np.concatenate(x) for x in zip(open_, new))
             # The last region may go on in the next batch, unless it is crowded already.
             labels = rows[0]
             last = np.flatnonzero((labels[1:, :LEAST_DEPTH + 1] != labels[:-1, :LEAST_DEPTH + 1]).any(axis=1))
             end = int(last[-1]) + 1 if len(last) else 0
-            if len(labels) - end > 16 * REGION:
+            crowded = len(labels) - end > 16 * REGION
+            if crowded:
                 end = len(labels)
-            yield from pairs(*(x[:end] for x in rows))
+            if end:
+                yield from pairs(*(x[:end] for x in rows))
+                begun = crowded
             open_ = tuple(x[end:] for x in rows)
         if open_ is not None and len(open_[0]):
-            yield from pairs(*open_)
+            yield from pairs(*open_, last=True)
 
     return find
 
 
+def _links_between(similarity: float):
+    """Close pairs between the groups of one block of a region: a set on the ``left`` with one that is not."""
+    least = int(np.ceil((similarity - SLACK) * _HASHES))
+    fine_least = int(np.ceil((similarity - FINE_SLACK) * FINE))
+
+    def find(block: pa.Table) -> pa.Table:
+        # In this order each pair of sets outside the main group is taken once, though both stand on both sides.
+        block = block.sort_by([("main", "ascending"), ("set", "ascending")])
+        left = block["left"].to_numpy()
+        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(left), FINE)
+        found = _between(sketches, block["group"].to_numpy(), least, fine_least, np.flatnonzero(left), np.flatnonzero(~left))
+        return pa.Table.from_batches([_named(np.array(block["set"].to_pylist(), object), found)]).select(["a", "b"])
+
+    return find
+
+
+def _blocks(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Sets that have to meet, dealt into blocks.
+
+    ``members`` has ``region``, ``set`` and ``group``. In each region with
+    several groups, every set outside the main group meets all sets: it stands
+    on the left of a row of blocks, and every set on the right of a column.
+    """
+    sizes = members.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n"))
+    regions = sizes.groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main")).where("n > main.n")
+    blocks = lambda n: F.ceil(n / F.lit(BLOCK))
+    numbers = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    placed = members.join(regions.select("region", F.col("main.group").alias("largest"), blocks(F.col("n") - F.col("main.n")).alias("rows"), blocks(F.col("n")).alias("columns")), "region").select(
+        "region", "set", "group", (F.col("group") == F.col("largest")).alias("main"), "rows", "columns",
+        F.pmod(F.xxhash64("set"), F.col("rows")).alias("row"), F.pmod(F.xxhash64("set"), F.col("columns")).alias("column"))
+    on_left = F.transform(numbers(F.col("columns")), lambda c: F.struct(F.lit(True).alias("left"), F.col("row").alias("row"), c.alias("column")))
+    on_right = F.transform(numbers(F.col("rows")), lambda r: F.struct(F.lit(False).alias("left"), r.alias("row"), F.col("column").alias("column")))
+    places = F.when(F.col("main"), on_right).otherwise(F.concat(on_left, on_right))
+    return placed.join(sketches, "set").select("region", "set", "group", "main", "sketch", F.explode(places).alias("place")).select(
+        "region", "set", "group", "main", "sketch", "place.*")
+
+
 def _confirm(width: int, percent: int):
     """Whether two texts share ``percent`` of their shingles."""
     @F.pandas_udf("boolean")
@@ -247,15 +321,12 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     size = 4 * DEPTH
     trees = sets.select("set", "sketch", F.posexplode(F.array(*[F.substring("labels", size * t + 1, size) for t in range(ORDERS)])).alias("tree", "label"))
 
-    def neighbours(rows: DataFrame, *group: str) -> DataFrame:
-        ordered = rows.repartitionByRange("tree", "label", "set").sortWithinPartitions("tree", "label")
-        return ordered.select("tree", "label", "sketch", "set", *group).mapInArrow(
-            _neighbours(percent / 100, bool(group)), "a binary, b binary, rank int")
-
-    found = store(neighbours(trees).groupBy("a", "b").agg(F.min("rank").alias("rank")), "pairs")
+    ordered = trees.repartitionByRange("tree", "label", "set").sortWithinPartitions("tree", "label")
+    neighbours = ordered.select("tree", "label", "sketch", "set").mapInArrow(_neighbours(percent / 100), "a binary, b binary, rank int")
+    found = store(neighbours.groupBy("a", "b").agg(F.min("rank").alias("rank")), "pairs")
     proposed, crowded = found.where("rank < 2"), found.where("rank = 2").select(F.col("a").alias("set"))
-    # The text of one document stands for each set that is in a pair.
-    ends = proposed.select(F.col("a").alias("set")).unionByName(proposed.select(F.col("b").alias("set"))).distinct()
+    # The text of one document stands for each set that is in a pair or has to meet others.
+    ends = found.select(F.col("a").alias("set")).unionByName(found.select(F.col("b").alias("set"))).distinct()
     named = sets.select("set", "one.*").join(ends, "set")
     texts = store(docs.select(*_name(docs, key, text), F.col(f"`{text}`").alias("text")).join(named, ["id", "code"]).select("set", "text"), "texts")
 
@@ -275,9 +346,13 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     more = store(confirmed(apart(proposed.where("rank = 1"), groups)), "links")
     groups = components(links.unionByName(more), "a", "b")
     # What crowded sets could not propose: everything close to them outside their own group.
-    crowded = crowded.join(groups.withColumnRenamed("id", "set"), "set", "left").join(texts, "set").select(
-        "set", F.xxhash64(F.coalesce("component", "set")).alias("group"), _fine_sketch(width)("text").alias("sketch"))
-    missed = neighbours(trees.drop("sketch").join(store(crowded, "crowded"), "set"), "group").select("a", "b").distinct().join(proposed, ["a", "b"], "left_anti")
+    crowded = store(crowded.join(groups.withColumnRenamed("id", "set"), "set", "left").select(
+        "set", F.xxhash64(F.coalesce("component", "set")).alias("group")), "crowded")
+    region = F.struct("tree", F.substring("label", 1, 4 * LEAST_DEPTH).alias("label")).alias("region")
+    members = trees.select(region, "set").join(crowded, "set")
+    sketches = texts.join(crowded, "set", "left_semi").select("set", _fine_sketch(width)("text").alias("sketch"))
+    missed = _blocks(members, sketches).groupBy("region", "row", "column").applyInArrow(
+        _links_between(percent / 100), "a binary, b binary").distinct().join(proposed, ["a", "b"], "left_anti")
     last = store(confirmed(missed), "links")
     if not last.isEmpty():
         groups = components(links.unionByName(more).unionByName(last), "a", "b")

@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from cadence.llm import near_dedup
 from tests.llm.rows import ODD_TEXTS, documents
@@ -85,3 +87,32 @@ def test_crowded_regions_are_cut_deeper(monkeypatch):
     # Equal labels stay chained: each range shares a row with the next.
     equal = [r for r in regions if r[0] >= 300]
     assert equal[0][0] == 300 and equal[-1][1] == 400 and all(a[1] - 1 == b[0] for a, b in zip(equal, equal[1:]))
+
+
+def test_sets_of_regions_that_were_cut_are_marked(monkeypatch):
+    monkeypatch.setattr(near_dedup, "REGION", 8)
+    # One tree; regions 0 to 5 with 1, 3, 40 (all labels equal), 40 (cut deeper), 200 (in several batches) and 2 sets.
+    sizes = [1, 3, 40, 40, 200, 2]
+    labels = np.array([[7, r] + [i if r == 3 else 0] * (near_dedup.DEPTH - 2) for r, n in enumerate(sizes) for i in range(n)], ">u4")
+    regions = labels[:, 1].tolist()
+    names = [i.to_bytes(16, "big") for i in range(len(labels))]
+    sketch = bytes(near_dedup._HASHES)
+    rows = pa.table({"tree": [0] * len(labels), "label": [x.tobytes() for x in labels], "sketch": [sketch] * len(labels), "set": names})
+    found = [pair for batch in near_dedup._neighbours(0.8)(iter(rows.to_batches(max_chunksize=50))) for pair in batch.to_pylist()]
+    marked = {int.from_bytes(p["a"], "big") for p in found if p["rank"] == 2}
+    # The first and last region may go on in other partitions.
+    assert marked == {i for i, r in enumerate(regions) if r != 1}
+
+
+def test_blocks_bring_all_groups_of_a_region_together_once(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 7)
+    groups = {i: 0 if i < 40 else i // 3 for i in range(70)}
+    members = spark.createDataFrame([("crowded", i, g) for i, g in groups.items()] + [("settled", i, 0) for i in range(20)], "region string, set long, group long")
+    sketches = members.select("set").distinct().withColumn("sketch", F.lit(b""))
+    blocks = {}
+    for r in near_dedup._blocks(members, sketches).collect():
+        assert r.region == "crowded" and r.main == (groups[r.set] == 0)
+        blocks.setdefault((r.row, r.column), ([], []))[r.left].append((r.main, r.set))
+    met = [(x[1], y[1]) for right, left in blocks.values() for x in left for y in right if groups[x[1]] != groups[y[1]] and x < y]
+    assert len(blocks) > 20 and len(met) == len(set(met))
+    assert {frozenset(p) for p in met} == {frozenset((i, j)) for i in groups for j in groups if groups[i] != groups[j]}

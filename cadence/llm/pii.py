@@ -32,7 +32,8 @@ _PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 #: Broad patterns: long codes, address-like text, and runs of digits.
 CODE = r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{16,}+"
-ADDRESS = r"(?<![^\s<>()\[\]\"',;@])[^\s<>()\[\]\"',;@]++(?:@|\x20?[(\[]at[)\]]\x20?)[^\s<>()\[\]\"',;@]++"
+_IN_ADDRESS = r"[^\s<>()\[\]\"',;:/=?&@]"
+ADDRESS = rf"(?<![^\s<>()\[\]\"',;:/=?&@]){_IN_ADDRESS}++(?:@|\x20?[(\[]at[)\]]\x20?){_IN_ADDRESS}*[\p{{L}}\p{{M}}\p{{N}}]"
 NUMBER = r"(?<![0-9A-Za-z.])[0-9(](?:[\x20().-]{0,2}[0-9]){6,}+(?![0-9A-Za-z])"
 PROPOSERS = (CODE, ADDRESS, NUMBER)
 
@@ -172,26 +173,44 @@ def fit_detector(spark: SparkSession, rows: int = EXAMPLES, precision: float = P
 
 
 def added_spans(text: Column, strict: Column, detector: Detector) -> Column:
-    """Proposals that the trees accept and that touch no strict span or earlier accepted one."""
+    """Proposals that the trees accept, but for those that add nothing to the strict spans or to an earlier accepted one.
+
+    A proposal adds something if a letter or digit of it lies outside; a name
+    with an equals sign before it does not count. What a well-formed e-mail
+    address is only a part of is an address, whatever the trees say.
+    """
     possible = text.rlike(r"[0-9@]") | text.rlike(r"[(\[]at[)\]]")
     proposed = F.concat(*[_found(text, p, possible, k) for k, p in enumerate(PROPOSERS)])
 
     def accepted(x: Column) -> Column:
         before = F.substring(text, F.greatest(x["start"] - 23, F.lit(1)), F.least(x["start"], F.lit(24)))
         seen = F.struct(*[c.alias(n) for n, c in features(x["kind"], x["match"], before).items()])
-        free = ~F.exists(strict, lambda s: (s["start"] < x["end"]) & (s["end"] > x["start"]))
-        return free & let(seen, lambda v: detector.score(v) >= detector.threshold)
+        rest = lambda acc, n: F.substring(x["match"], acc["at"] - x["start"] + 1, n)
+
+        def beside(acc: Column, s: Column) -> Column:
+            return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.concat(acc["text"], rest(acc, F.greatest(s["start"] - acc["at"], F.lit(0)))).alias("text"))
+
+        def wanted(touching: Column) -> Column:
+            start = F.struct(x["start"].alias("at"), F.lit("").alias("text"))
+            left = F.aggregate(touching, start, beside, lambda acc: F.concat(acc["text"], rest(acc, F.length(x["match"]))))
+            more = F.regexp_replace(left, "^[A-Za-z_-]++=", "").rlike(r"[\p{L}\p{M}\p{N}]")
+            address = (x["kind"] == 1) & F.exists(touching, lambda s: s["kind"] == 0)
+            return ((F.size(touching) == 0) | more) & (address | let(seen, lambda v: detector.score(v) >= detector.threshold))
+
+        return let(F.array_sort(F.filter(strict, lambda s: (s["start"] < x["end"]) & (s["end"] > x["start"]))), wanted)
 
     def kind(x: Column) -> Column:
         n = F.length(_digits(x["match"]))
         return F.when(x["kind"] == 0, F.when(x["match"].rlike("^[0-9-]+$"), F.when(n >= 12, 2).otherwise(3)).otherwise(4)).when(x["kind"] == 1, 0).when(n >= 12, 2).otherwise(3)
 
     def later(acc: Column, x: Column) -> Column:
-        return F.when(x["start"] >= F.coalesce(F.element_at(acc, -1)["end"], F.lit(0)), F.concat(acc, F.array(x))).otherwise(acc)
+        return F.when(x["end"] > F.coalesce(F.element_at(acc, -1)["end"], F.lit(0)), F.concat(acc, F.array(x))).otherwise(acc)
 
-    named = F.transform(F.filter(proposed, accepted), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), kind(x).alias("kind"), x["match"].alias("match")))
+    # Of proposals that start together the longest comes first.
+    ranked = F.array_sort(F.transform(F.filter(proposed, accepted), lambda x: F.struct(x["start"].alias("start"), (-x["end"]).alias("back"), kind(x).alias("kind"), x["match"].alias("match"))))
+    named = F.transform(ranked, lambda x: F.struct(x["start"].alias("start"), (-x["back"]).alias("end"), x["kind"].alias("kind"), x["match"].alias("match")))
     first = lambda spans: F.aggregate(spans, F.array().cast(_SPAN), lambda acc, x: F.when(F.size(acc) == 0, F.array(x)).otherwise(later(acc, x)))
-    return F.when(possible, let(F.array_sort(named), first)).otherwise(F.array().cast(_SPAN))
+    return F.when(possible, let(named, first)).otherwise(F.array().cast(_SPAN))
 
 
 def find_pii(docs: DataFrame, detector: Detector, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -66,3 +66,15 @@ def test_redaction(spark, detector):
     assert [got[i].text for i in range(6)] == [None, "", "nothing here", "write to <EMAIL> or <PHONE> now", 'the token = "<SECRET>" of', "é🙂 <IP>!"]
     assert got[5].n_chars == 8
     assert pii.redact(docs.where("false"), detector).count() == 0
+
+
+def test_nothing_is_left_beside_well_formed_parts(spark, detector):
+    # All made up; the digits inside the secret pass the card checksum.
+    cases = {
+        "write to josé.garcía@example.com now": "write to <EMAIL> now", "müller@example.de. Next": "<EMAIL>. Next",
+        'token = "ab4111111111111111cdef9c8b45435718dcc700c184a7e303cdc64c6a8f7f00" x': 'token = "<SECRET>" x',
+        "mailto:jo@ex.org, a=jo@ex.org https://x.org/?m=jo@ex.org&b=1": "mailto:<EMAIL>, a=<EMAIL> https://x.org/?m=<EMAIL>&b=1",
+        "card=4111111111111111 (4111 1111 1111 1111)": "card=<CARD> (<CARD>)", "call (+1 (509) 555-6973).": "call (<PHONE>).", "to jo@ex.org.": "to <EMAIL>.",
+        "from 192.168.0.1 10.0.0.1 on": "from <IP> <IP> on"}
+    out = pii.redact(documents(spark, list(cases)), detector).orderBy("doc_id").collect()
+    assert [r.text for r in out] == list(cases.values())

@@ -30,17 +30,15 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 def _repeated_words(words: Column) -> Column:
     """Words inside a three-word window that occurs twice or more.
 
-    Windows are hashed, and each hash carries its position in its low part:
-    after sorting, equal windows are neighbours that still know where they
-    stood. That takes n log n steps for texts of any length.
+    Windows are hashed, and each hash is sorted together with its position:
+    equal windows are then neighbours that still know where they stood. That takes n log n steps for texts of any length.
     """
     def covered(h: Column) -> Column:
         n = F.size(h) - 2
-        same = lambda a, b: (a - a % n) == (b - b % n)
+        same = lambda a, b: a["code"] == b["code"]
 
-        def packed(x: Column, i: Column) -> Column:
-            code = F.shiftrightunsigned(F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)), 2)
-            return F.coalesce(code - code % n + i, F.lit(0).cast("long"))
+        def placed(x: Column, i: Column) -> Column:
+            return F.struct(F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)).alias("code"), i.cast("long").alias("at"))
 
         def runs(p: Column) -> Column:
             steps = F.transform(p, lambda x, j: F.least(F.lit(3).cast("long"), F.coalesce(F.get(p, j + 1) - x, F.lit(3).cast("long"))))
@@ -49,9 +47,9 @@ def _repeated_words(words: Column) -> Column:
         def repeated(s: Column) -> Column:
             twice = F.filter(s, lambda x, j: F.coalesce(same(x, F.get(s, j - 1)), F.lit(False))
                              | F.coalesce(same(x, F.get(s, j + 1)), F.lit(False)))
-            return let(F.sort_array(F.transform(twice, lambda x: x % n)), runs)
+            return let(F.sort_array(F.transform(twice, lambda x: x["at"])), runs)
 
-        return let(F.sort_array(F.transform(F.slice(h, 1, n), packed)), repeated)
+        return let(F.sort_array(F.transform(F.slice(h, 1, n), placed)), repeated)
 
     return F.when(F.size(words) < 4, F.lit(0).cast("long")).otherwise(
         let(F.transform(words, lambda w: F.xxhash64(w)), covered))

@@ -68,3 +68,17 @@ def number_within(df: DataFrame, keys: list[str], row: str, name: str, buckets:
     return (part.withColumn("_local", local).join(offsets, by)
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_bucket", "_local", "_offset"))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` with the columns of ``groups``, which has one row per ``key`` and how many ``rows`` have it.
+
+    Groups that hold over a thousandth of all rows, fewer than a thousand by
+    that rule, are broadcast, so that none of them lands in one task. Both
+    tables must be stored, as each is read twice.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) * 1000 > total
+    hot = F.broadcast(groups.where(large))
+    spread = rows.join(hot, key)
+    return spread.unionByName(rows.join(hot.select(key), key, "left_anti").join(groups.where(~large), key))

@@ -175,3 +175,36 @@ def validation_problems(tasks: DataFrame, stored_queries: DataFrame) -> DataFram
     }
     flags = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()])
     return (t.select("extract_row", "id", F.explode(F.array_compact(flags)).alias("problem")))
+
+
+def _as_text(column: Column, kind: str) -> Column:
+    return F.date_format(column, "yyyy-MM-dd HH:mm:ss.SSSSSS") if kind.startswith("timestamp") else column.cast("string")
+
+
+def catalog_changes(old: DataFrame, new: DataFrame, key: str = "id", ignore: tuple[str, ...] = ("extract_row",)) -> DataFrame:
+    """Every value that differs between two snapshots with the same columns.
+
+    Returns ``(key, column_name, change, old_value, new_value)`` with the values
+    as text. ``change`` is 'insert' or 'delete' for rows that only one snapshot
+    has, where the other counts as all NULL, else 'update'.
+    """
+    kinds = {c: k for c, k in new.dtypes if c not in (key, *ignore)}
+    side = lambda df, name: df.select(key, F.struct(*[_as_text(F.col(c), k).alias(c) for c, k in kinds.items()]).alias(name))
+    both = side(old, "old").join(side(new, "new"), key, "full")
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value")) for c in kinds])
+    return both.select(key, change.alias("change"), F.explode(F.filter(values, lambda v: ~v["old_value"].eqNullSafe(v["new_value"]))).alias("v")).select(
+        key, "v.column_name", "change", "v.old_value", "v.new_value")
+
+
+def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str = "id", undo: bool = False) -> DataFrame:
+    """``snapshot`` with the rows of :func:`catalog_changes` applied, or taken back with ``undo``.
+
+    Columns that the changes leave out keep their values; they are NULL in new rows.
+    """
+    value, gone, born = ("old_value", "insert", "delete") if undo else ("new_value", "delete", "insert")
+    edits = changes.groupBy(key).agg(F.first("change").alias("_change"), F.map_from_entries(F.collect_list(F.struct("column_name", value))).alias("_to"))
+    kept = snapshot.withColumn("_had", F.lit(True)).join(edits, key, "full").where(F.coalesce(F.col("_change") != gone, F.lit(True)))
+    kept = kept.where(F.col("_had") | (F.col("_change") == born))
+    edited = lambda c, k: F.when(F.map_contains_key("_to", F.lit(c)), F.col("_to")[c].cast(k)).otherwise(F.col(c))
+    return kept.select(*[c if c == key else edited(c, k).alias(c) for c, k in snapshot.dtypes])

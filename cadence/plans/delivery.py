@@ -18,6 +18,7 @@ from cadence.functions import dates as d
 from cadence.functions.text import decimal_text, sheet_date_text, sheet_timestamp_text
 from cadence.operators import history, outputs, runs, shaping
 from cadence.operators.catalog import catalog as first_rows
+from cadence.operators.catalog import catalog_changes as changes
 from cadence.plans.common import CATALOG_SQL, DEFAULT_AS_OF, DEFAULT_DAY_END, load_catalog, table
 from cadence.session import checkpoint, new_output_path, output_root
 from cadence.sources.files import write_named_csv_files
@@ -185,7 +186,7 @@ def csv_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: st
     Files go to ``root/<data_storage_id>/<dated name>`` (``root`` is a fresh
     folder by default) with a header and no index; writing again replaces
     them. Of tasks that share a path, the one with the smallest id writes
-    there and each other one in a subfolder named by its id. Returns ``(id, folder, file_name, rows)`` per file.
+    there and each other one in a subfolder named by its id. Returns ``(id, folder, file_name, rows)`` per file, ``folder`` being where it lies.
     """
     cat = load_catalog(spark, data_dir).where(F.lower("data_storage_type") == "csv")
     names = shaping.dated_name(cat, as_of).select(
@@ -202,7 +203,20 @@ def csv_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: st
     files = checkpoint(write_named_csv_files(
         rows.join(placed.select("id", "place"), "id"), path, "place", "file_name", ["rank"],
         ["task_id", "rank", "seq", "error_timestamp", "last_action", "run_type"]).withColumnRenamed("folder", "place"))
-    return placed.join(files, ["place", "file_name"]).select("id", "folder", "file_name", "rows")
+    return placed.join(files, ["place", "file_name"]).select("id", F.col("place").alias("folder"), "file_name", "rows")
+
+
+def catalog_changes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What changed in the catalog from its extract to ``as_of``, value by value.
+
+    The old snapshot holds the tasks that have run before; the new one has all
+    state changes received so far and leaves out tasks that are no longer operated.
+    """
+    cat = load_catalog(spark, data_dir)
+    state = runs.apply_task_updates(cat, table(spark, data_dir, "task_updates"), as_of).select(
+        "id", F.col("status").alias("operational"), "last_run", "last_attempt")
+    now = cat.drop("operational", "last_run", "last_attempt").join(state, "id").select(*cat.columns)
+    return changes(cat.where(F.col("last_run").isNotNull()), now.where(F.coalesce(F.lower("operational") != "non-operational", F.lit(True))))
 
 
 def latest_output_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

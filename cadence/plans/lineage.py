@@ -6,13 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import graph
+from cadence.operators import causes, graph
 from cadence.operators import readiness as ready_ops
-from cadence.operators.history import run_totals
+from cadence.operators.history import distinct_errors, is_real_failure, run_totals
 from cadence.operators.catalog import queue_of
+from cadence.operators.runs import ROW_SOURCES
 from cadence.plans.common import CATALOG_SQL, DEFAULT_AS_OF, load_catalog, table
 from cadence.plans.schedule import AS_OF_SQL, _due_sql
-from cadence.session import new_output_path
+from cadence.session import checkpoint, new_output_path
+from cadence.sources.sql import script_tables
 from cadence.sources.tables import write_table
 
 
@@ -136,6 +138,23 @@ def critical_path_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("path", "path_seconds")
 
 
+def failure_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every real failure with the upstream failure it follows from and the one that started it all."""
+    errors = table(spark, data_dir, "task_errors").where(is_real_failure(F.col("run_type")))
+    log = checkpoint(distinct_errors(errors, "task_id", "error_timestamp"))
+    return causes.root_causes(causes.error_causes(log, _known(load_catalog(spark, data_dir))))
+
+
+def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that each task reads and writes, by its stored SQL and its target."""
+    cat = load_catalog(spark, data_dir).withColumn("source", F.lower("data_source"))
+    stored = cat.where(F.col("source").isin("sql", "sql command")).select("id", F.col("data_source_id").alias("query_id"))
+    texts = table(spark, data_dir, "stored_queries").join(stored.select("query_id").distinct(), "query_id", "left_semi")
+    used = stored.join(script_tables(spark, texts), "query_id").select("id", "table_name", "access")
+    targets = cat.where(F.col("source").isin(*ROW_SOURCES) & F.lower("data_storage_type").isin("data warehouse", "postgres") & F.col("data_storage_id").isNotNull())
+    return used.unionByName(targets.select("id", F.lower(F.replace("data_storage_id", F.lit('"'), F.lit(""))).alias("table_name"), F.lit("write").alias("access"))).distinct()
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _EDGES_SQL = f"""
@@ -257,8 +276,7 @@ _DUE_BY_STATUS = """CASE lower(operational)
     WHEN 'paused' THEN last_attempt IS NULL
       OR date_trunc('hour', last_attempt) < date_trunc('hour', TIMESTAMP '2024-03-27 10:30:00')
     WHEN 'disabled' THEN last_attempt IS NULL
-      OR ((DATE '2024-03-27' - CAST(last_attempt AS DATE)) >= 1
-          AND (CASE WHEN recurrence_hour BETWEEN 0 AND 23 THEN recurrence_hour ELSE 0 END) <= 10)
+      OR (DATE '2024-03-27' - CAST(last_attempt AS DATE)) >= 1
     ELSE FALSE END""".format(due=_due_sql(AS_OF_SQL))
 
 REFRESH_READINESS_SQL = f"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import schedule as ops
+from cadence.operators.history import is_real_failure, median_seconds
+from cadence.operators.runs import run_outcome
 from cadence.plans.common import CATALOG_SQL, DEFAULT_AS_OF, load_catalog, table
 
 
@@ -46,6 +48,24 @@ def stale_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
     return ops.stale_reports(load_catalog(spark, data_dir), as_of)
 
 
+def _operational(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_catalog(spark, data_dir).where(F.lower("operational") == "operational")
+
+
+def schedule_load_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Expected runs and run time of each hour of the coming week."""
+    tasks = _operational(spark, data_dir).where(F.col("data_source").isNotNull())
+    medians = median_seconds(table(spark, data_dir, "run_metrics")).withColumnRenamed("task_id", "id")
+    return ops.schedule_load(tasks, medians, as_of)
+
+
+def schedule_adherence(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2024-03-31") -> DataFrame:
+    """Share of each operational task's schedule slots from ``start`` to ``end`` that saw a complete run."""
+    runs = run_outcome(table(spark, data_dir, "task_runs"), load_catalog(spark, data_dir))
+    good = runs.where(F.col("complete") & is_real_failure(F.col("run_type"))).select("task_id", "started_at")
+    return ops.schedule_adherence(_operational(spark, data_dir), good, start, end)
+
+
 # The due rule in SQL at a given clock expression ``{t}`` over a row alias.
 def _due_sql(t: str, last_run: str = "last_run") -> str:
     hour = "CASE WHEN recurrence_hour BETWEEN 0 AND 23 THEN recurrence_hour ELSE 0 END"

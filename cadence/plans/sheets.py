@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from cadence.operators import history
 from cadence.operators import sheets as ops
-from cadence.plans.common import CATALOG_SQL, load_catalog, table
+from cadence.operators.graph import dependency_edges, layer_dag
+from cadence.operators.shaping import dated_name
+from cadence.plans.common import CATALOG_SQL, DEFAULT_AS_OF, load_catalog, table
 from cadence.session import checkpoint, new_output_path
+from cadence.sources.files import write_at_paths
 from cadence.sources.tables import write_table
 from cadence.sources.workbook import workbook_files
 
@@ -85,6 +88,31 @@ def range_append(spark: SparkSession, data_dir: str, grid_path: str | None = Non
     return cells
 
 
+def workbook_delivery(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Write every workbook task's newest errors into its tab of its workbook.
+
+    Tasks that share a file write in ascending dependency level, then id, each
+    clearing only its own range. Every file is built once, under ``root`` (a
+    fresh folder by default). Returns the final cells and the task that wrote each.
+    """
+    cat = load_catalog(spark, data_dir)
+    tasks = cat.where((F.lower("data_storage_type") == "excel") & F.col("data_storage_id").isNotNull() & F.col("wb_sheet_name").isNotNull())
+    payload = error_payload(spark, data_dir)
+    names = dated_name(tasks, as_of).select("id", F.concat_ws("/", "data_storage_id", "dated_file_name").alias("path"))
+    edges = dependency_edges(cat).select("id", "upstream_id")
+    depth = layer_dag(cat.select("id"), edges).select("id", "depth")
+    # The writing order stands for the id while ranges are merged.
+    turn = F.struct(F.col("depth").isNull().alias("last"), F.coalesce("depth", F.lit(0)).alias("depth"), "id").alias("turn")
+    turns = checkpoint(tasks.join(names, "id").join(depth, "id").join(payload.select("id").distinct(), "id", "left_semi").withColumn("turn", turn))
+    ranges = ops.task_ranges(turns.drop("id").withColumnRenamed("turn", "id"), "path")
+    rows = payload.join(turns.select("id", "turn"), "id").select(F.col("turn").alias("id"), "i", "j", F.coalesce("value", F.lit("")).alias("value"))
+    out = root or new_output_path(spark, "workbook_delivery")
+    write_table(ops.merged_writes(ranges, rows), f"{out}/cells")
+    cells = spark.read.parquet(f"{out}/cells")
+    write_at_paths(workbook_files(cells), f"{out}/files", "workbook", "content")
+    return cells.select(F.col("workbook").alias("path"), "sheet", "row", "col", "value", F.col("id.id").alias("id"))
+
+
 def sheet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation profile of every sheet grid."""
     return ops.sheet_profile(_cells(spark, data_dir))

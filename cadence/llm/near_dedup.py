@@ -8,7 +8,9 @@ ones deeper. Proposed pairs are confirmed on the full sets, and confirmed
 links are joined into groups. Sets with more close neighbours than they could
 propose, and all sets of regions that were not compared as a whole, are then
 compared with everything in their regions that belongs to other groups, however
-large the regions are.
+large the regions are. As one link joins two groups, only the closest pairs
+between them are put out and confirmed; more follow, round by round, where groups
+stay apart, until no close pair is left untried.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.common import store, whole_row
+from cadence.llm.common import join_groups, store, whole_row
 from cadence.operators.graph import components
 from cadence.sources.tables import read_table
 
@@ -40,6 +42,8 @@ SLACK = 0.175
 BLOCK = 4096
 #: Hash values in the finer sketch of sets with many close neighbours, and four standard errors of it.
 FINE, FINE_SLACK = 1024, 0.05
+#: Closest pairs between two groups that one comparison puts out first, and how many times more in each further round.
+CLOSEST, WIDER = 4, 8
 
 _HASHES = ORDERS * DEPTH
 _RANDOM = np.random.default_rng(23)
@@ -82,9 +86,14 @@ def signature(hashes: np.ndarray, size: int = _HASHES) -> np.ndarray:
 
 
 def _fine_sketch(width: int):
+    """The finer sketch, followed by what names the set's region in each order."""
     @F.pandas_udf("binary")
     def sketch(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: signature(shingles(text, width), FINE).astype(np.uint8).tobytes())
+        def one(text: str) -> bytes:
+            s = signature(shingles(text, width), FINE)
+            return s.astype(np.uint8).tobytes() + s[:_HASHES].reshape(ORDERS, DEPTH)[:, :LEAST_DEPTH].tobytes()
+
+        return texts.map(one)
 
     return sketch
 
@@ -140,15 +149,26 @@ def _propose(sketches: np.ndarray, least: int) -> np.ndarray:
                            np.stack([full, full, np.full_like(full, 2)], axis=1)])
 
 
-def _between(sketches: np.ndarray, groups: np.ndarray, least: int, fine_least: int,
-             left: np.ndarray | None = None, right: np.ndarray | None = None) -> np.ndarray:
-    """(row, partner, 1) for all rows of different groups that are close by their fine sketches.
+def _closest(found: np.ndarray, groups: np.ndarray, most: int) -> tuple[np.ndarray, bool]:
+    """Of (row, partner, agreement) the ``most`` closest pairs between any two groups, and whether that leaves any out."""
+    ends = np.sort(groups[found[:, :2]], axis=1)
+    order = np.lexsort((found[:, 1], found[:, 0], -found[:, 2], ends[:, 1], ends[:, 0]))
+    ends = ends[order]
+    new = np.flatnonzero(np.concatenate([[True], (ends[1:] != ends[:-1]).any(axis=1)])) if len(found) else np.array([], np.int64)
+    place = np.arange(len(found)) - np.repeat(new, np.diff(np.append(new, len(found))))
+    return found[order[place < most]], bool((place >= most).any())
+
+
+def _between(sketches: np.ndarray, groups: np.ndarray, least: int, fine_least: int, left: np.ndarray | None = None,
+             right: np.ndarray | None = None, most: int = CLOSEST, met: np.ndarray | None = None) -> tuple[np.ndarray, bool]:
+    """(row, partner, agreement) of the ``most`` closest rows between any two groups, and whether close pairs were left out.
 
-    The row comes from ``left`` and its later partner from ``right``, by default from all rows.
+    The row comes from ``left`` and its later partner from ``right``, by default
+    from all rows. Rows with an equal value in a column of ``met`` have met before.
     """
     left = np.arange(len(groups)) if left is None else left
     right = np.arange(len(groups)) if right is None else right
-    out = [np.empty((0, 3), np.int64)]
+    out, more = np.empty((0, 3), np.int64), False
     columns = np.ascontiguousarray(sketches[right, :_HASHES].T)
     for i in range(0, len(left), 256):
         some = left[i:i + 256]
@@ -156,11 +176,18 @@ def _between(sketches: np.ndarray, groups: np.ndarray, least: int, fine_least: i
         for mine, theirs in zip(sketches[some, :_HASHES].T, columns):
             same += mine[:, None] == theirs[None, :]
         x, y = np.nonzero((same >= least) & (groups[some][:, None] != groups[right][None, :]) & (some[:, None] < right[None, :]))
+        found = [out]
         for j in range(0, len(x), 4096):
             rows, partners = some[x[j:j + 4096]], right[y[j:j + 4096]]
-            close = (sketches[rows] == sketches[partners]).sum(axis=1) >= fine_least
-            out.append(np.stack([rows[close], partners[close], np.ones(close.sum(), np.int64)], axis=1))
-    return np.concatenate(out)
+            if met is not None:
+                new = ~(met[rows] == met[partners]).any(axis=1)
+                rows, partners = rows[new], partners[new]
+            agreed = (sketches[rows, :FINE] == sketches[partners, :FINE]).sum(axis=1)
+            close = agreed >= fine_least
+            found.append(np.stack([rows[close], partners[close], agreed[close]], axis=1))
+        out, cut = _closest(np.concatenate(found), groups, most)
+        more |= cut
+    return out, more
 
 
 def _regions(labels: np.ndarray, lo: int, hi: int, depth: int) -> Iterator[tuple[int, int]]:
@@ -241,18 +268,25 @@ def _neighbours(similarity: float):
     return find
 
 
-def _links_between(similarity: float):
-    """Close pairs between the groups of one block of a region: a set on the ``left`` with one that is not."""
+def _links_between(similarity: float, most: int):
+    """Closest pairs between the groups of one block of a region: a set on the ``left`` with one that is not.
+
+    Each pair is put out in the first order in which it shares a region. A set
+    paired with itself says that close pairs were left out.
+    """
     least = int(np.ceil((similarity - SLACK) * _HASHES))
     fine_least = int(np.ceil((similarity - FINE_SLACK) * FINE))
 
     def find(block: pa.Table) -> pa.Table:
         # In this order each pair of sets outside the main group is taken once, though both stand on both sides.
         block = block.sort_by([("main", "ascending"), ("set", "ascending")])
-        left = block["left"].to_numpy()
-        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(left), FINE)
-        found = _between(sketches, block["group"].to_numpy(), least, fine_least, np.flatnonzero(left), np.flatnonzero(~left))
-        return pa.Table.from_batches([_named(np.array(block["set"].to_pylist(), object), found)]).select(["a", "b"])
+        left, names = block["left"].to_numpy(), np.array(block["set"].to_pylist(), object)
+        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(left), -1)
+        regions = np.ascontiguousarray(sketches[:, FINE:]).view(f"V{4 * LEAST_DEPTH}")[:, :block["region"][0]["tree"].as_py()]
+        found, more = _between(sketches, block["group"].to_numpy(), least, fine_least, np.flatnonzero(left), np.flatnonzero(~left), most, regions)
+        if more:
+            found = np.concatenate([found, np.zeros((1, 3), np.int64)])
+        return pa.Table.from_batches([_named(names, found)]).select(["a", "b"])
 
     return find
 
@@ -346,21 +380,26 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     more = store(confirmed(apart(proposed.where("rank = 1"), groups)), "links")
     groups = components(links.unionByName(more), "a", "b")
     # What crowded sets could not propose: everything close to them outside their own group.
-    crowded = store(crowded.join(groups.withColumnRenamed("id", "set"), "set", "left").select(
-        "set", F.xxhash64(F.coalesce("component", "set")).alias("group")), "crowded")
+    links, crowded = links.unionByName(more), store(crowded, "crowded")
     region = F.struct("tree", F.substring("label", 1, 4 * LEAST_DEPTH).alias("label")).alias("region")
-    members = trees.select(region, "set").join(crowded, "set")
     sketches = texts.join(crowded, "set", "left_semi").select("set", _fine_sketch(width)("text").alias("sketch"))
-    missed = _blocks(members, sketches).groupBy("region", "row", "column").applyInArrow(
-        _links_between(percent / 100), "a binary, b binary").distinct().join(proposed, ["a", "b"], "left_anti")
-    last = store(confirmed(missed), "links")
-    if not last.isEmpty():
-        groups = components(links.unionByName(more).unionByName(last), "a", "b")
+    most, tried, more_to_meet = CLOSEST, proposed.select("a", "b"), not crowded.isEmpty()
+    while more_to_meet:
+        grouped = crowded.join(groups.withColumnRenamed("id", "set"), "set", "left").select("set", F.xxhash64(F.coalesce("component", "set")).alias("group"))
+        found = store(_blocks(trees.select(region, "set").join(grouped, "set"), sketches).groupBy("region", "row", "column").applyInArrow(
+            _links_between(percent / 100, most), "a binary, b binary").distinct(), "pairs")
+        missed = found.where("a <> b")
+        last = store(confirmed(missed.join(tried, ["a", "b"], "left_anti")), "links")
+        if not last.isEmpty():
+            links = links.unionByName(last)
+            groups = components(links, "a", "b")
+        more_to_meet = not found.where("a = b").isEmpty()
+        most, tried = most * WIDER, tried.unionByName(missed)
     first = profiled.select("id", "row", "n", "set").join(groups.select(F.col("id").alias("set"), "component"), "set", "left").withColumn(
         "component", F.coalesce("component", "set", F.col("row").cast("string").cast("binary")))
     named = store(first.select("id", "row", F.col("n").alias("n_shingles"), "component"), "groups")
-    least = named.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least"))
-    found = named.join(least, "component").select("row", "n_shingles", F.col("least.id").alias("component_id"), (F.col("row") == F.col("least.row")).alias("kept"))
+    least = store(named.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least"), F.count(F.lit(1)).alias("size")), "groups")
+    found = join_groups(named, least, "component", "size").select("row", "n_shingles", F.col("least.id").alias("component_id"), (F.col("row") == F.col("least.row")).alias("kept"))
     return profiled.select("row", "doc").join(found, "row").select("doc", "n_shingles", "component_id", "kept")
 
 

@@ -49,6 +49,10 @@ PRECISION = 0.98
 _SPAN = "array<struct<start:int,end:int,kind:int,match:string>>"
 
 
+#: Matches that are placed together. Adding to an array copies it, so long lists grow by whole parts.
+PART = 256
+
+
 def _found(text: Column, pattern: str, possible: Column, kind: int = 0) -> Column:
     """Matches of ``pattern`` with their places in code points; none is looked for unless ``possible``."""
     def place(acc: Column, x: Column) -> Column:
@@ -57,10 +61,17 @@ def _found(text: Column, pattern: str, possible: Column, kind: int = 0) -> Colum
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["match"].alias("match"))
         return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    regex = F.lit(pattern)
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    found = F.aggregate(F.filter(pairs, lambda x: x["match"].isNotNull()), start, place, lambda acc: acc["spans"])
+    def place_part(acc: Column, part: Column) -> Column:
+        start = F.struct(acc["at"].alias("at"), F.array().cast(_SPAN).alias("spans"))
+        return let(F.aggregate(part, start, place), lambda done: F.struct(done["at"].alias("at"), F.concat(acc["parts"], F.array(done["spans"])).alias("parts")))
+
+    def placed(pairs: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(PART)), lambda i: F.slice(pairs, i, F.lit(PART)))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("parts"))
+        return F.flatten(F.aggregate(parts, start, place_part, lambda acc: acc["parts"]))
+
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    found = let(F.filter(pairs, lambda x: x["match"].isNotNull()), placed)
     return F.when(possible, found).otherwise(F.array().cast(_SPAN))
 
 
@@ -88,7 +99,7 @@ def features(proposer: Column, match: Column, before: Column) -> dict[str, Colum
              "word_for": before.rlike(FOR), "word_against": before.rlike(AGAINST)}
     out = {"proposer": proposer, "n_chars": F.length(match), "n_digits": F.length(digits), "n_letters": count("[^A-Za-z]"),
            "n_upper": count("[^A-Z]"), "n_marks": count(r"[A-Za-z0-9]"), **flags,
-           "n_distinct": F.size(F.array_distinct(F.split(F.substring(match, 1, 64), "")))}
+           "n_distinct": F.size(F.array_distinct(F.split(match, "")))}
     return {name: out[name].cast("double") for name in FEATURES}
 
 

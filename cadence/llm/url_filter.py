@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm.common import store
 from cadence.sources.tables import read_table
 
 #: Characters of rules sent to every executor at once; longer lists are applied part by part.
@@ -50,7 +51,8 @@ def build_trie(rules: Iterable[tuple[str, str]]) -> dict:
         node = node if not slash else node.setdefault("/", {})
         for segment in whole[1:]:
             node = node.setdefault(segment + "/", {})
-        node.setdefault(None, {}).setdefault(tail, (rule, verdict))
+        # Sorted, a block comes after the same rule as an allow.
+        node.setdefault(None, {})[tail] = (rule, verdict)
     return root
 
 
@@ -104,23 +106,29 @@ def filter_urls(pages: DataFrame, allow: Iterable[str], block: Iterable[str], ur
     """``pages`` as struct ``page``, with ``host``, ``path``, ``rule`` and ``verdict`` of each URL.
 
     A rule ``host/path`` fits the host and its subdomains if the URL's path
-    starts with the rule's; the longest rule decides, and of two equally long
-    ones that with more host labels. URLs that no rule fits get ``otherwise`` and a null rule, as do null URLs and those without
+    starts with the rule's; the longest rule decides, of two equally long ones
+    that with more host labels, and a block before the same rule as an allow.
+    Lists of over ``max_trie_chars`` characters are applied part by part, so that
+    executors hold one part at a time. URLs that no rule fits get ``otherwise`` and a null rule, as do null URLs and those without
     ``://``, whose host and path are empty. Repeated rows are judged alike.
     """
     rules = [("allow", r) for r in allow] + [("block", r) for r in block]
     out = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"),
                        host_of(F.col(f"`{url}`")).alias("host"), path_of(F.col(f"`{url}`")).alias("path"))
-    found = []
-    for part in _parts(rules, max_trie_chars):
-        longest = _longest(pages.sparkSession.sparkContext.broadcast(build_trie(part)))
-        hit = longest("host", "path")
-        found.append(F.struct(F.coalesce(F.length(hit["rule"]), F.lit(-1)).alias("size"), hit["verdict"].alias("verdict"), hit["rule"].alias("rule")))
-    if not found:
-        return out.select("*", F.lit(None).cast("string").alias("rule"), F.lit(otherwise).alias("verdict"))
-    best = F.greatest(*found) if len(found) > 1 else found[0]
-    return out.withColumn("hit", best).select(
-        "page", "host", "path", F.col("hit.rule").alias("rule"), F.coalesce("hit.verdict", F.lit(otherwise)).alias("verdict"))
+    kept = F.lit(None).cast("struct<size: int, labels: int, verdict: string, rule: string>")
+    out = out.withColumn("hit", kept)
+    parts = list(_parts(rules, max_trie_chars))
+    for part in parts:
+        trie = pages.sparkSession.sparkContext.broadcast(build_trie(part))
+        hit = _longest(trie)("host", "path")
+        labels = F.size(F.split(F.substring_index(hit["rule"], "/", 1), r"\."))
+        # Of structs the greatest has the longest rule, then the most host labels; "block" is greater than "allow".
+        found = F.when(hit["rule"].isNotNull(), F.struct(F.length(hit["rule"]).alias("size"), labels.alias("labels"), hit["verdict"].alias("verdict"), hit["rule"].alias("rule")))
+        out = out.withColumn("hit", F.greatest("hit", found))
+        if len(parts) > 1:
+            out = store(out, "url-verdicts")
+            trie.destroy()
+    return out.select("page", "host", "path", F.col("hit.rule").alias("rule"), F.coalesce("hit.verdict", F.lit(otherwise)).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

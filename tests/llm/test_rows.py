@@ -107,3 +107,10 @@ def test_urls(spark):
         for r in out:
             assert (r.host, r.path, r.rule, r.verdict) == plain_verdict(r.page.url), r.page.url
     assert {r.verdict for r in url_filter.filter_urls(pages, [], [], otherwise="block").collect()} == {"block"}
+
+
+def test_ties_between_rules_do_not_depend_on_the_parts(spark):
+    pages = spark.createDataFrame([("http://a.b/ccde",), ("http://x.y/z",)], "url string")
+    for allow, block, want in ((["a.b/cc"], ["b/ccde"], {"allow"}), (["b/ccde"], ["a.b/cc"], {"allow", "block"}), (["x.y/", "b/"], ["b/", "x.y/"], {"block"})):
+        found = [{r.page.url: r.verdict for r in url_filter.filter_urls(pages, allow, block, max_trie_chars=most).collect()} for most in (10_000, 1)]
+        assert found[0] == found[1] and set(found[0].values()) == want

@@ -43,7 +43,7 @@ BLOCK = 4096
 #: Hash values in the finer sketch of sets with many close neighbours, and four standard errors of it.
 FINE, FINE_SLACK = 1024, 0.05
 #: Closest pairs between two groups that one comparison puts out first, and how many times more in each further round.
-CLOSEST, WIDER = 4, 8
+CLOSEST, WIDER = 16, 64
 
 _HASHES = ORDERS * DEPTH
 _RANDOM = np.random.default_rng(23)
@@ -149,26 +149,26 @@ def _propose(sketches: np.ndarray, least: int) -> np.ndarray:
                            np.stack([full, full, np.full_like(full, 2)], axis=1)])
 
 
-def _closest(found: np.ndarray, groups: np.ndarray, most: int) -> tuple[np.ndarray, bool]:
-    """Of (row, partner, agreement) the ``most`` closest pairs between any two groups, and whether that leaves any out."""
+def _closest(found: np.ndarray, groups: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of (row, partner, agreement) the ``most`` closest pairs between any two groups, and the next one where more are left out."""
     ends = np.sort(groups[found[:, :2]], axis=1)
     order = np.lexsort((found[:, 1], found[:, 0], -found[:, 2], ends[:, 1], ends[:, 0]))
     ends = ends[order]
     new = np.flatnonzero(np.concatenate([[True], (ends[1:] != ends[:-1]).any(axis=1)])) if len(found) else np.array([], np.int64)
     place = np.arange(len(found)) - np.repeat(new, np.diff(np.append(new, len(found))))
-    return found[order[place < most]], bool((place >= most).any())
+    return found[order[place < most]], found[order[place == most]]
 
 
 def _between(sketches: np.ndarray, groups: np.ndarray, least: int, fine_least: int, left: np.ndarray | None = None,
-             right: np.ndarray | None = None, most: int = CLOSEST, met: np.ndarray | None = None) -> tuple[np.ndarray, bool]:
-    """(row, partner, agreement) of the ``most`` closest rows between any two groups, and whether close pairs were left out.
+             right: np.ndarray | None = None, most: int = CLOSEST, met: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(row, partner, agreement) of the ``most`` closest rows between any two groups, and one more pair for groups with others.
 
     The row comes from ``left`` and its later partner from ``right``, by default
     from all rows. Rows with an equal value in a column of ``met`` have met before.
     """
     left = np.arange(len(groups)) if left is None else left
     right = np.arange(len(groups)) if right is None else right
-    out, more = np.empty((0, 3), np.int64), False
+    out, more = np.empty((0, 3), np.int64), np.empty((0, 3), np.int64)
     columns = np.ascontiguousarray(sketches[right, :_HASHES].T)
     for i in range(0, len(left), 256):
         some = left[i:i + 256]
@@ -186,7 +186,7 @@ def _between(sketches: np.ndarray, groups: np.ndarray, least: int, fine_least: i
             close = agreed >= fine_least
             found.append(np.stack([rows[close], partners[close], agreed[close]], axis=1))
         out, cut = _closest(np.concatenate(found), groups, most)
-        more |= cut
+        more = _closest(np.concatenate([more, cut]), groups, 1)[0]
     return out, more
 
 
@@ -271,8 +271,8 @@ def _neighbours(similarity: float):
 def _links_between(similarity: float, most: int):
     """Closest pairs between the groups of one block of a region: a set on the ``left`` with one that is not.
 
-    Each pair is put out in the first order in which it shares a region. A set
-    paired with itself says that close pairs were left out.
+    Each pair is put out in the first order in which it shares a region. One with
+    ``more`` stands for all the close pairs of its groups that were left out.
     """
     least = int(np.ceil((similarity - SLACK) * _HASHES))
     fine_least = int(np.ceil((similarity - FINE_SLACK) * FINE))
@@ -284,9 +284,8 @@ def _links_between(similarity: float, most: int):
         sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(left), -1)
         regions = np.ascontiguousarray(sketches[:, FINE:]).view(f"V{4 * LEAST_DEPTH}")[:, :block["region"][0]["tree"].as_py()]
         found, more = _between(sketches, block["group"].to_numpy(), least, fine_least, np.flatnonzero(left), np.flatnonzero(~left), most, regions)
-        if more:
-            found = np.concatenate([found, np.zeros((1, 3), np.int64)])
-        return pa.Table.from_batches([_named(names, found)]).select(["a", "b"])
+        pairs = pa.Table.from_batches([_named(names, np.concatenate([found, more]))]).select(["a", "b"])
+        return pairs.append_column("more", pa.array(np.arange(len(found) + len(more)) >= len(found)))
 
     return find
 
@@ -383,17 +382,21 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     links, crowded = links.unionByName(more), store(crowded, "crowded")
     region = F.struct("tree", F.substring("label", 1, 4 * LEAST_DEPTH).alias("label")).alias("region")
     sketches = texts.join(crowded, "set", "left_semi").select("set", _fine_sketch(width)("text").alias("sketch"))
-    most, tried, more_to_meet = CLOSEST, proposed.select("a", "b"), not crowded.isEmpty()
-    while more_to_meet:
+    most, tried = CLOSEST, proposed.select("a", "b")
+    while not crowded.isEmpty():
         grouped = crowded.join(groups.withColumnRenamed("id", "set"), "set", "left").select("set", F.xxhash64(F.coalesce("component", "set")).alias("group"))
         found = store(_blocks(trees.select(region, "set").join(grouped, "set"), sketches).groupBy("region", "row", "column").applyInArrow(
-            _links_between(percent / 100, most), "a binary, b binary").distinct(), "pairs")
-        missed = found.where("a <> b")
+            _links_between(percent / 100, most), "a binary, b binary, more boolean"), "pairs")
+        missed = found.select("a", "b").distinct()
         last = store(confirmed(missed.join(tried, ["a", "b"], "left_anti")), "links")
         if not last.isEmpty():
             links = links.unionByName(last)
             groups = components(links, "a", "b")
-        more_to_meet = not found.where("a = b").isEmpty()
+        # Only groups that are still apart, and had more close pairs than were tried, go on.
+        unsettled = apart(found.where("more").select("a", "b"), groups).select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        name = groups.select(F.col("id").alias("set"), "component")
+        group_of = lambda df: df.join(name, "set", "left").withColumn("component", F.coalesce("component", "set"))
+        crowded = store(group_of(crowded.select("set")).join(group_of(unsettled).select("component").distinct(), "component", "left_semi").select("set"), "crowded")
         most, tried = most * WIDER, tried.unionByName(missed)
     first = profiled.select("id", "row", "n", "set").join(groups.select(F.col("id").alias("set"), "component"), "set", "left").withColumn(
         "component", F.coalesce("component", "set", F.col("row").cast("string").cast("binary")))

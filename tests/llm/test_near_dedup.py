@@ -76,14 +76,14 @@ def test_crowded_sets_meet_all_close_sets_of_other_groups(monkeypatch):
     assert {(a, b) for a, b, rank in short.tolist() if rank == 2} == {(i, i) for i in range(6)}
     groups = np.array([1, 1, 1, 2, 2, 2])
     found, more = near_dedup._between(sketches, groups, 60, 768, most=9)
-    assert {(a, b) for a, b, _ in found.tolist()} == {(a, b) for a in range(3) for b in (3, 4)} and not more
+    assert {(a, b) for a, b, _ in found.tolist()} == {(a, b) for a in range(3) for b in (3, 4)} and not len(more)
     assert len(near_dedup._between(sketches, np.ones(6), 60, 768)[0]) == 0
     # Only the closest pairs of two groups are put out at first, and never those that met before.
     sketches[1, 1000:] += 1
     found, more = near_dedup._between(sketches, groups, 60, 768, most=4)
-    assert {a for a, _, _ in found.tolist()} == {0, 2} and more
+    assert {a for a, _, _ in found.tolist()} == {0, 2} and len(more) == 1
     found, more = near_dedup._between(sketches, groups, 60, 768, most=9, met=np.array([[0], [1], [2], [0], [4], [5]]))
-    assert {(a, b) for a, b, _ in found.tolist()} == {(1, 3), (2, 3), (0, 4), (1, 4), (2, 4)} and not more
+    assert {(a, b) for a, b, _ in found.tolist()} == {(1, 3), (2, 3), (0, 4), (1, 4), (2, 4)} and not len(more)
 
 
 def test_pairs_of_a_hot_group_stay_few(spark, monkeypatch):
@@ -94,7 +94,7 @@ def test_pairs_of_a_hot_group_stay_few(spark, monkeypatch):
     sketches = np.array([near_dedup.signature(near_dedup.shingles(t, 4), near_dedup.FINE).astype(np.uint8) for t in texts])
     for n_groups in (2, 20):
         found, more = near_dedup._between(sketches, np.arange(400) % n_groups, 60, 768)
-        assert more and len(found) <= near_dedup.CLOSEST * n_groups * (n_groups - 1) // 2
+        assert len(more) and len(found) <= near_dedup.CLOSEST * n_groups * (n_groups - 1) // 2
     monkeypatch.setattr(near_dedup, "CLOSEST", 1)
     monkeypatch.setattr(near_dedup, "PARTNERS", 1)
     _, groups = all_pairs(texts[:150], 4, 80)

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.operators import graph
+from cadence.operators import graph, readiness
 from cadence.plans import lineage as plans
 from tests.helpers import assert_same_rows
 
@@ -86,3 +86,13 @@ def test_readiness_golden(spark):
     assert got[2] == (False, True)
     assert got[4] == (False, True)
     assert got[5] == (False, False)
+
+
+def test_disabled_tasks_are_due_at_any_hour_of_the_next_day(spark):
+    # Made up: the task's own hour is 23, and the clock says 10:30.
+    rows = [(1, "Disabled", "2024-03-26 23:59:59"), (2, "disabled", "2024-03-27 00:00:00"), (3, "DISABLED", None)]
+    cat = spark.createDataFrame(rows, "id long, operational string, last_attempt string").selectExpr(
+        "id", "operational", "cast(last_attempt AS timestamp_ntz) AS last_attempt", "cast(NULL AS timestamp_ntz) AS last_run", "'Daily' AS auto_recurrence",
+        "23 AS recurrence_hour", "'Monday' AS auto_recurrence_day", "1 AS recurrence_day_of_month", "'FALSE' AS run_requested")
+    out = readiness.refresh_readiness(cat, cat.selectExpr("id", "true AS fresh"), "2024-03-27 10:30:00").collect()
+    assert {r.id: (r.due, r.ready) for r in out} == {1: (True, True), 2: (False, False), 3: (True, True)}

@@ -52,6 +52,8 @@ def test_csv_files_hold_their_own_task(spark, sf_dir, tmp_path):
     files = [os.path.join(d, f) for d, _, names in os.walk(tmp_path) for f in names]
     assert len(files) == len(listed) == len({r.id for r in listed})
     rows = {r.id: r.rows for r in listed}
+    # Every listed folder holds the task's own file.
+    assert {os.path.join(str(tmp_path), r.folder.lstrip("/"), r.file_name) for r in listed} == set(files)
     for path in files[:40]:
         ids = [r.task_id for r in read_named_csv(spark, path).select("task_id").collect()]
         assert len(set(ids)) == 1 and len(ids) == rows[int(ids[0])]
@@ -67,9 +69,10 @@ def test_stored_sql_keeps_order_nulls_and_equal_names(spark, small_dir, tmp_path
     texts = [("a", "SELECT count(*), count(*) FROM nation"), ("b", "SELECT n_name, NULL AS x FROM nation ORDER BY n_name DESC")]
     queries = spark.createDataFrame(texts, "query_id string, sql_text string")
     tables = {"nation": f"{small_dir}/nation.parquet"}
-    assert all(r.ok for r in sql.run_queries(spark, queries, tables, f"{tmp_path}/rows").collect())
+    found, status = sql.run_queries(spark, queries, tables, f"{tmp_path}/rows")
+    assert all(r.ok for r in status.collect())
     assert all(r.ok for r in sql.run_scripts(spark, queries, tables).collect())
-    rows = [r.row for r in spark.read.parquet(f"{tmp_path}/rows").where("query_id = 'b'").orderBy("row_number").collect()]
+    rows = [r.row for r in found.where("run_id = 'b'").orderBy("row_number").collect()]
     assert len(rows) == 25 and rows == sorted(rows, reverse=True) and '"x":null' in rows[0]
 
 

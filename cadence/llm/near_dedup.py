@@ -43,7 +43,8 @@ BLOCK = 4096
 #: Hash values in the finer sketch of sets with many close neighbours, and four standard errors of it.
 FINE, FINE_SLACK = 1024, 0.05
 #: Closest pairs between two groups that one comparison puts out first, and how many times more in each further round.
-CLOSEST, WIDER = 16, 64
+#: A further round sends a sketch of 1 KB in every order again, as many bytes as some hundred pairs have.
+CLOSEST, WIDER = 256, 64
 
 _HASHES = ORDERS * DEPTH
 _RANDOM = np.random.default_rng(23)

@@ -40,16 +40,18 @@ PARTNERS = 6
 SLACK = 0.175
 #: Most sets on each side of one comparison between groups; larger regions take several.
 BLOCK = 4096
-#: Hash values in the finer sketch of sets with many close neighbours, and four standard errors of it.
+#: Shingles, those with the smallest hashes, that sets with many close neighbours take along. Smaller sets are compared
+#: whole; larger ones are estimated, with four standard errors to spare.
 FINE, FINE_SLACK = 1024, 0.05
 #: Closest pairs between two groups that one comparison puts out first, and how many times more in each further round.
-#: A further round sends a sketch of 1 KB in every order again, as many bytes as some hundred pairs have.
-CLOSEST, WIDER = 256, 64
+#: Further rounds are for groups of large sets only, whose closest pairs may turn out not to be linked.
+CLOSEST, WIDER = 4, 64
 
 _HASHES = ORDERS * DEPTH
 _RANDOM = np.random.default_rng(23)
-_FACTORS = _RANDOM.integers(1, 2**63, FINE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _RANDOM.integers(0, 2**63, FINE, dtype=np.uint64)
+_FACTORS = _RANDOM.integers(1, 2**63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_OFFSETS = _RANDOM.integers(0, 2**63, _HASHES, dtype=np.uint64)
+_TOP = np.uint32(2**32 - 1)
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -76,23 +78,28 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return np.unique(_mixed(total))
 
 
-def signature(hashes: np.ndarray, size: int = _HASHES) -> np.ndarray:
-    """Smallest value of each of the first ``size`` hash functions over the set."""
-    out = np.full(size, 2**32 - 1, np.uint32)
-    step = 2048 * _HASHES // size
-    for i in range(0, len(hashes), step):
-        part = (hashes[i:i + step, None] * _FACTORS[:size] + _OFFSETS[:size]) >> np.uint64(32)
+def signature(hashes: np.ndarray) -> np.ndarray:
+    """Smallest value of each hash function over the set."""
+    out = np.full(_HASHES, _TOP)
+    for i in range(0, len(hashes), 2048):
+        part = (hashes[i:i + 2048, None] * _FACTORS + _OFFSETS) >> np.uint64(32)
         out = np.minimum(out, part.min(axis=0).astype(np.uint32))
     return out
 
 
+def least_hashes(hashes: np.ndarray) -> np.ndarray:
+    """The first 32 bits of the ``FINE`` smallest hashes of a set."""
+    return (hashes[:FINE] >> np.uint64(32)).astype(np.uint32)
+
+
 def _fine_sketch(width: int):
-    """The finer sketch, followed by what names the set's region in each order."""
+    """The short sketch, what names the set's region in each order, and its smallest hashes."""
     @F.pandas_udf("binary")
     def sketch(texts: pd.Series) -> pd.Series:
         def one(text: str) -> bytes:
-            s = signature(shingles(text, width), FINE)
-            return s.astype(np.uint8).tobytes() + s[:_HASHES].reshape(ORDERS, DEPTH)[:, :LEAST_DEPTH].tobytes()
+            hashes = shingles(text, width)
+            s = signature(hashes)
+            return s.astype(np.uint8).tobytes() + s.reshape(ORDERS, DEPTH)[:, :LEAST_DEPTH].tobytes() + least_hashes(hashes).tobytes()
 
         return texts.map(one)
 
@@ -160,32 +167,51 @@ def _closest(found: np.ndarray, groups: np.ndarray, most: int) -> tuple[np.ndarr
     return found[order[place < most]], found[order[place == most]]
 
 
-def _between(sketches: np.ndarray, groups: np.ndarray, least: int, fine_least: int, left: np.ndarray | None = None,
+def _similar(one: np.ndarray, others: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Similarity of a set with each of ``others``, all given by their smallest hashes, and whether it may reach ``similarity``.
+
+    It is never too low if both sets are whole. Otherwise it is estimated from the
+    hashes up to the last one that both would have kept.
+    """
+    last = lambda x: x[-1] if len(x) == FINE else _TOP
+    ends = np.minimum(last(one), np.fromiter(map(last, others), np.uint32, len(others)))
+    owner, theirs = np.repeat(np.arange(len(others)), [len(x) for x in others]), np.concatenate(others)
+    inside = theirs <= ends[owner]
+    owner, theirs = owner[inside], theirs[inside]
+    found = one[np.minimum(np.searchsorted(one, theirs), len(one) - 1)] == theirs
+    both = np.bincount(owner[found], minlength=len(others))
+    size = np.bincount(owner, minlength=len(others)) + np.searchsorted(one, ends, side="right")
+    share = both / np.maximum(size - both, 1)
+    return share, share >= similarity - np.where(ends == _TOP, 1e-9, FINE_SLACK)
+
+
+def _between(sketches: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, similarity: float, left: np.ndarray | None = None,
              right: np.ndarray | None = None, most: int = CLOSEST, met: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(row, partner, agreement) of the ``most`` closest rows between any two groups, and one more pair for groups with others.
+    """(row, partner, closeness) of the ``most`` closest rows between any two groups, and one more pair for groups with others.
 
     The row comes from ``left`` and its later partner from ``right``, by default
     from all rows. Rows with an equal value in a column of ``met`` have met before.
     """
     left = np.arange(len(groups)) if left is None else left
     right = np.arange(len(groups)) if right is None else right
+    least = int(np.ceil((similarity - SLACK) * _HASHES))
     out, more = np.empty((0, 3), np.int64), np.empty((0, 3), np.int64)
-    columns = np.ascontiguousarray(sketches[right, :_HASHES].T)
+    columns = np.ascontiguousarray(sketches[right].T)
     for i in range(0, len(left), 256):
         some = left[i:i + 256]
         same = np.zeros((len(some), len(right)), np.uint8)
-        for mine, theirs in zip(sketches[some, :_HASHES].T, columns):
+        for mine, theirs in zip(sketches[some].T, columns):
             same += mine[:, None] == theirs[None, :]
-        x, y = np.nonzero((same >= least) & (groups[some][:, None] != groups[right][None, :]) & (some[:, None] < right[None, :]))
+        near = (same >= least) & (groups[some][:, None] != groups[right][None, :]) & (some[:, None] < right[None, :])
         found = [out]
-        for j in range(0, len(x), 4096):
-            rows, partners = some[x[j:j + 4096]], right[y[j:j + 4096]]
-            if met is not None:
-                new = ~(met[rows] == met[partners]).any(axis=1)
-                rows, partners = rows[new], partners[new]
-            agreed = (sketches[rows, :FINE] == sketches[partners, :FINE]).sum(axis=1)
-            close = agreed >= fine_least
-            found.append(np.stack([rows[close], partners[close], agreed[close]], axis=1))
+        for row, partners in zip(some, near):
+            partners = right[partners]
+            if met is not None and len(partners):
+                partners = partners[~(met[row] == met[partners]).any(axis=1)]
+            for j in range(0, len(partners), 1024):
+                part = partners[j:j + 1024]
+                share, close = _similar(sets[row], [sets[k] for k in part], similarity)
+                found.append(np.stack([np.full(close.sum(), row), part[close], (share[close] * 1e6).astype(np.int64)], axis=1))
         out, cut = _closest(np.concatenate(found), groups, most)
         more = _closest(np.concatenate([more, cut]), groups, 1)[0]
     return out, more
@@ -275,16 +301,17 @@ def _links_between(similarity: float, most: int):
     Each pair is put out in the first order in which it shares a region. One with
     ``more`` stands for all the close pairs of its groups that were left out.
     """
-    least = int(np.ceil((similarity - SLACK) * _HASHES))
-    fine_least = int(np.ceil((similarity - FINE_SLACK) * FINE))
+    names_end = _HASHES + 4 * ORDERS * LEAST_DEPTH
 
     def find(block: pa.Table) -> pa.Table:
         # In this order each pair of sets outside the main group is taken once, though both stand on both sides.
         block = block.sort_by([("main", "ascending"), ("set", "ascending")])
         left, names = block["left"].to_numpy(), np.array(block["set"].to_pylist(), object)
-        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(left), -1)
-        regions = np.ascontiguousarray(sketches[:, FINE:]).view(f"V{4 * LEAST_DEPTH}")[:, :block["region"][0]["tree"].as_py()]
-        found, more = _between(sketches, block["group"].to_numpy(), least, fine_least, np.flatnonzero(left), np.flatnonzero(~left), most, regions)
+        whole = block["sketch"].to_pylist()
+        heads = np.frombuffer(b"".join(x[:names_end] for x in whole), np.uint8).reshape(len(left), -1)
+        regions = np.ascontiguousarray(heads[:, _HASHES:]).view(f"V{4 * LEAST_DEPTH}")[:, :block["region"][0]["tree"].as_py()]
+        sets = [np.frombuffer(x, np.uint32, offset=names_end) for x in whole]
+        found, more = _between(heads[:, :_HASHES], sets, block["group"].to_numpy(), similarity, np.flatnonzero(left), np.flatnonzero(~left), most, regions)
         pairs = pa.Table.from_batches([_named(names, np.concatenate([found, more]))]).select(["a", "b"])
         return pairs.append_column("more", pa.array(np.arange(len(found) + len(more)) >= len(found)))
 

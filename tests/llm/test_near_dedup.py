@@ -70,30 +70,42 @@ def test_links_beyond_the_first_proposals(spark, monkeypatch):
 
 def test_crowded_sets_meet_all_close_sets_of_other_groups(monkeypatch):
     monkeypatch.setattr(near_dedup, "PARTNERS", 1)
-    sketches = np.tile(np.arange(near_dedup.FINE).astype(np.uint8), (6, 1))
-    sketches[5, 500:] += 1  # close by the short sketch only
-    short = near_dedup._propose(sketches[:, :near_dedup._HASHES], 60)
-    assert {(a, b) for a, b, rank in short.tolist() if rank == 2} == {(i, i) for i in range(6)}
+    sketches = np.tile(np.arange(near_dedup._HASHES).astype(np.uint8), (6, 1))
+    assert {(a, b) for a, b, rank in near_dedup._propose(sketches, 60).tolist() if rank == 2} == {(i, i) for i in range(6)}
+    sets = [np.arange(100, dtype=np.uint32)] * 5 + [np.arange(40, 140, dtype=np.uint32)]  # the last is close by the short sketch only
     groups = np.array([1, 1, 1, 2, 2, 2])
-    found, more = near_dedup._between(sketches, groups, 60, 768, most=9)
+    found, more = near_dedup._between(sketches, sets, groups, 0.8, most=9)
     assert {(a, b) for a, b, _ in found.tolist()} == {(a, b) for a in range(3) for b in (3, 4)} and not len(more)
-    assert len(near_dedup._between(sketches, np.ones(6), 60, 768)[0]) == 0
+    assert len(near_dedup._between(sketches, sets, np.ones(6), 0.8)[0]) == 0
     # Only the closest pairs of two groups are put out at first, and never those that met before.
-    sketches[1, 1000:] += 1
-    found, more = near_dedup._between(sketches, groups, 60, 768, most=4)
+    sets[1] = np.arange(5, 105, dtype=np.uint32)
+    found, more = near_dedup._between(sketches, sets, groups, 0.8, most=4)
     assert {a for a, _, _ in found.tolist()} == {0, 2} and len(more) == 1
-    found, more = near_dedup._between(sketches, groups, 60, 768, most=9, met=np.array([[0], [1], [2], [0], [4], [5]]))
+    found, more = near_dedup._between(sketches, sets, groups, 0.8, most=9, met=np.array([[0], [1], [2], [0], [4], [5]]))
     assert {(a, b) for a, b, _ in found.tolist()} == {(1, 3), (2, 3), (0, 4), (1, 4), (2, 4)} and not len(more)
 
 
+def test_similarity_from_the_smallest_hashes():
+    rng = np.random.default_rng(3)
+    for size, new in ((1, 0), (200, 10), (200, 30), (1023, 110), (5000, 300), (5000, 900), (1200, 100)):
+        one = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        other = np.unique(np.concatenate([one[rng.permutation(size)[new:]], rng.integers(0, 2**64, new, dtype=np.uint64)]))
+        exact = (size - new) / (size + new)
+        (share, same), (close, own) = near_dedup._similar(near_dedup.least_hashes(one), [near_dedup.least_hashes(x) for x in (other, one)], 0.8)
+        assert same == 1 and own and abs(share - exact) <= (near_dedup.FINE_SLACK if size >= near_dedup.FINE else 1e-9)
+        assert close or exact < 0.8
+        assert not close or exact >= (0.7 if size >= near_dedup.FINE else 0.8)
+
+
 def test_pairs_of_a_hot_group_stay_few(spark, monkeypatch):
     # Hundreds of variants of one text, which all are close to each other.
     rng = random.Random(6)
     base = [f"w{i}" for i in range(300)]
     texts = [edited(rng, base, rng.randint(3, 8)) for _ in range(400)]
-    sketches = np.array([near_dedup.signature(near_dedup.shingles(t, 4), near_dedup.FINE).astype(np.uint8) for t in texts])
+    hashes = [near_dedup.shingles(t, 4) for t in texts]
+    sketches, sets = np.array([near_dedup.signature(h).astype(np.uint8) for h in hashes]), [near_dedup.least_hashes(h) for h in hashes]
     for n_groups in (2, 20):
-        found, more = near_dedup._between(sketches, np.arange(400) % n_groups, 60, 768)
+        found, more = near_dedup._between(sketches, sets, np.arange(400) % n_groups, 0.8)
         assert len(more) and len(found) <= near_dedup.CLOSEST * n_groups * (n_groups - 1) // 2
     monkeypatch.setattr(near_dedup, "CLOSEST", 1)
     monkeypatch.setattr(near_dedup, "PARTNERS", 1)

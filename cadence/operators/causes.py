@@ -14,6 +14,23 @@ from pyspark.sql import functions as F
 from cadence.session import checkpoint
 
 
+def latest_before(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """``(asked, node, at, latest)``: the latest of the ``known`` events of a node before each question about it.
+
+    ``asked`` has ``node``, ``at`` (a whole number, microseconds) and ``asked``,
+    ``known`` has ``node``, ``at`` and ``seq``. ``latest`` is a struct of ``at``
+    and ``seq``, the greatest that is strictly earlier, or NULL.
+    """
+    events = asked.select("node", "at", "asked", F.lit(None).cast("struct<at: long, seq: long>").alias("event")).unionByName(
+        known.select("node", "at", F.lit(None).cast("long").alias("asked"), F.struct("at", "seq").alias("event"))).withColumn(
+        "hour", F.floor(F.col("at") / 3_600_000_000))
+    earlier_hours = Window.partitionBy("node").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = events.groupBy("node", "hour").agg(F.max("event").alias("last")).select("node", "hour", F.max("last").over(earlier_hours).alias("before"))
+    same_hour = Window.partitionBy("node", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    return events.withColumn("latest", F.max("event").over(same_hour)).where("asked IS NOT NULL").join(before, ["node", "hour"]).select(
+        "asked", "node", "at", F.coalesce("latest", "before").alias("latest"))
+
+
 def error_causes(errors: DataFrame, edges: DataFrame, hours: int = 24) -> DataFrame:
     """``(seq, task_id, cause_seq)`` for every error.
 
@@ -24,15 +41,9 @@ def error_causes(errors: DataFrame, edges: DataFrame, hours: int = 24) -> DataFr
     at = F.unix_micros(F.col("error_timestamp").cast("timestamp"))
     log = errors.select("seq", "task_id", at.alias("at"))
     own = edges.where("id <> upstream_id").select(F.col("id").alias("task_id"), F.col("upstream_id").alias("node")).distinct()
-    asked = log.join(own, "task_id").select("node", "at", F.col("seq").alias("asked"), F.lit(None).cast("struct<at: long, seq: long>").alias("error"))
-    known = log.join(own.select(F.col("node").alias("task_id")).distinct(), "task_id", "left_semi").select(
-        F.col("task_id").alias("node"), "at", F.lit(None).cast("long").alias("asked"), F.struct("at", "seq").alias("error"))
-    events = asked.unionByName(known).withColumn("hour", F.floor(F.col("at") / 3_600_000_000))
-    earlier_hours = Window.partitionBy("node").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = events.groupBy("node", "hour").agg(F.max("error").alias("last")).select("node", "hour", F.max("last").over(earlier_hours).alias("before"))
-    same_hour = Window.partitionBy("node", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    latest = events.withColumn("latest", F.max("error").over(same_hour)).where("asked IS NOT NULL").join(before, ["node", "hour"]).withColumn(
-        "latest", F.coalesce("latest", "before")).where(F.col("latest.at") >= F.col("at") - hours * 3_600_000_000)
+    asked = log.join(own, "task_id").select("node", "at", F.col("seq").alias("asked"))
+    known = log.join(own.select(F.col("node").alias("task_id")).distinct(), "task_id", "left_semi").select(F.col("task_id").alias("node"), "at", "seq")
+    latest = latest_before(asked, known).where(F.col("latest.at") >= F.col("at") - hours * 3_600_000_000)
     causes = latest.groupBy(F.col("asked").alias("seq")).agg(F.max("latest").alias("cause"))
     return log.join(causes, "seq", "left").select("seq", "task_id", F.col("cause.seq").alias("cause_seq"))
 

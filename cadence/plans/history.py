@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cadence.functions import dates as d
 from cadence.operators import history as ops
 from cadence.operators import runs as run_ops
+from cadence.operators import shifts
 from cadence.operators.savings import hours_saved as hours_saved_op
 from cadence.plans.common import CATALOG_SQL, DEFAULT_AS_OF, DEFAULT_DAY_END, load_catalog, table
 
@@ -172,6 +173,12 @@ def task_health_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
                     "budget", "last_error")
 
 
+def runtime_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since which day each task has been running slower or faster than before."""
+    runs = ops.run_totals(_metrics(spark, data_dir).distinct())
+    return shifts.runtime_shifts(runs.select("task_id", F.to_date("recorded_at").alias("date"), F.col("total_seconds").alias("seconds")))
+
+
 def savings_vs_runtime(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
     """Weekly hours saved per department against hours spent running last week."""
     cat = load_catalog(spark, data_dir)
@@ -199,6 +206,21 @@ SELECT task_id, recorded_at, data_retrieval_time, data_storage_time, file_storag
   CAST({_TOTAL} AS BIGINT) AS total_seconds FROM run_metrics
 """
 
+RUNTIME_SHIFTS_SQL = f"""
+WITH r AS (SELECT task_id, CAST(recorded_at AS DATE) AS date, CAST({_TOTAL} AS BIGINT) AS seconds FROM (SELECT DISTINCT * FROM run_metrics)),
+d AS (SELECT DISTINCT task_id, date FROM r),
+pairs AS (
+  SELECT d.task_id, d.date, CAST(sum(sign(b.seconds - a.seconds)) AS BIGINT) AS u
+  FROM d JOIN r a ON a.task_id = d.task_id AND a.date < d.date JOIN r b ON b.task_id = d.task_id AND b.date >= d.date
+  GROUP BY d.task_id, d.date),
+best AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY abs(u) DESC, date) = 1),
+sides AS (
+  SELECT r.task_id, best.date AS shift_date, best.u, count(*) FILTER (r.date < best.date) AS n_before, count(*) FILTER (r.date >= best.date) AS n_after,
+    CAST(median(seconds) FILTER (r.date < best.date) AS DOUBLE) AS median_before, CAST(median(seconds) FILTER (r.date >= best.date) AS DOUBLE) AS median_after
+  FROM r JOIN best ON r.task_id = best.task_id GROUP BY ALL)
+SELECT *, least(1, 2 * exp(-6 * CAST(u AS DOUBLE) ** 2 / (CAST(n_before + n_after AS DOUBLE) ** 3 + CAST(n_before + n_after AS DOUBLE) ** 2))) AS p_value FROM sides
+"""
+
 RUNTIME_BUDGET_SQL = f"""
 SELECT t.id, m.med AS median_seconds,
   CAST(CASE WHEN m.med IS NULL THEN 1200 ELSE greatest(1200, 2 * floor(m.med)) END AS BIGINT) AS budget

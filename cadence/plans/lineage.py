@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import causes, graph
+from cadence.operators import ages, causes, graph
 from cadence.operators import readiness as ready_ops
 from cadence.operators.history import distinct_errors, is_real_failure, run_totals
 from cadence.operators.catalog import queue_of
-from cadence.operators.runs import ROW_SOURCES
+from cadence.operators.runs import ROW_SOURCES, run_outcome
 from cadence.plans.common import CATALOG_SQL, DEFAULT_AS_OF, load_catalog, table
 from cadence.plans.schedule import AS_OF_SQL, _due_sql
 from cadence.session import checkpoint, new_output_path
@@ -145,6 +145,27 @@ def failure_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.root_causes(causes.error_causes(log, _known(load_catalog(spark, data_dir))))
 
 
+def report_data_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oldest run behind each report's latest complete run, traced upstream.
+
+    Upstreams on the same dependency loop as a task are left out.
+    """
+    cat = load_catalog(spark, data_dir)
+    known = checkpoint(_known(cat))
+    loops = graph.strongly_connected(known.select(F.col("upstream_id").alias("src"), F.col("id").alias("dst")))
+    loop_of = lambda side: loops.select(F.col("id").alias(side), F.col("cycle_group").alias(f"loop_{side}"))
+    edges = known.join(loop_of("id"), "id", "left").join(loop_of("upstream_id"), "upstream_id", "left").where(
+        "NOT coalesce(loop_id = loop_upstream_id, false)").select("id", "upstream_id")
+    outcomes = run_outcome(table(spark, data_dir, "task_runs"), cat)
+    done = outcomes.where(F.col("complete") & is_real_failure(F.col("run_type"))).join(
+        cat.select(F.col("id").alias("task_id")), "task_id", "left_semi")
+    runs = checkpoint(done.select("run_id", "task_id", "started_at"))
+    traced = ages.oldest_sources(runs, ages.build_edges(runs, edges))
+    latest = traced.groupBy(F.col("task_id").alias("id")).agg(F.max(F.struct("started_at", "run_id", "oldest")).alias("run"))
+    return latest.select("id", "run.run_id", "run.started_at", F.col("run.oldest.run_id").alias("oldest_run_id"),
+                         F.col("run.oldest.task_id").alias("oldest_task_id"), F.col("run.oldest.started_at").alias("oldest_started_at"))
+
+
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables that each task reads and writes, by its stored SQL and its target."""
     cat = load_catalog(spark, data_dir).withColumn("source", F.lower("data_source"))

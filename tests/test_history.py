@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from cadence.operators import history as ops
+from cadence.operators import shifts
 from cadence.plans import history as plans
 from tests.helpers import assert_same_rows
 
@@ -10,7 +11,7 @@ ORACLE = ["run_duration", "runtime_budget", "latest_errors", "error_digest", "re
           "failure_status", "error_signatures", "top_error_signatures_daily", "failure_streaks",
           "time_to_recover", "runtime_anomalies", "budget_breaches", "run_outcome",
           "failure_rate_by_source", "empty_result_policy", "daily_ops_summary", "alert_rows",
-          "owner_alert_digest", "status_history", "task_health_scorecard"]
+          "owner_alert_digest", "runtime_shifts", "status_history", "task_health_scorecard"]
 
 
 @pytest.mark.parametrize("name", ORACLE)
@@ -58,3 +59,15 @@ def test_digest_keeps_text(spark):
     out = ops.error_digest(_errors(spark, rows)).collect()[0]
     assert out["digest"] == "Action: Task Input\nError: bad  \nline é  \nTimestamp: 2024-01-01 01:02:03\n\n"
     assert out["n_errors"] == 1
+
+
+def test_shift_of_run_times(spark):
+    days = [dt.datetime(2024, 3, d) for d in range(1, 9)]
+    # Task 1 slows down on the fifth day; task 2 never changes; task 3 ran on one day only.
+    rows = [(1, d, 100 + i % 2 if i < 4 else 900 + i) for i, d in enumerate(days)] + [(2, d, 70) for d in days] + [(3, days[0], s) for s in (1, 2)]
+    runs = spark.createDataFrame(rows, "task_id long, date timestamp_ntz, seconds long").selectExpr("task_id", "to_date(date) AS date", "seconds")
+    out = {r.task_id: r for r in shifts.runtime_shifts(runs).collect()}
+    assert set(out) == {1, 2}
+    assert tuple(out[1])[1:7] == (dt.date(2024, 3, 5), 16, 4, 4, 100.5, 905.5)
+    assert tuple(out[2])[1:] == (dt.date(2024, 3, 2), 0, 1, 7, 70.0, 70.0, 1.0)
+    assert shifts.runtime_shifts(runs.where("false")).count() == 0

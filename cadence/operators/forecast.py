@@ -18,7 +18,7 @@ from cadence.session import checkpoint
 #: Half-life, in days, of a run's weight in the duration forecast.
 HALF_LIFE_DAYS = 7.0
 #: Features of the failure-risk model, per task and day.
-RISK_FEATURES = ("errors_1d", "errors_7d", "fail_days_7d", "runs_7d", "incomplete_7d")
+RISK_FEATURES = ("errors_1d", "errors_7d", "fail_days_7d", "runs_7d", "incomplete_7d", "seconds_7d", "longest_7d")
 
 
 def runtime_forecast(metrics: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
@@ -42,15 +42,18 @@ def runtime_forecast(metrics: DataFrame, half_life_days: float = HALF_LIFE_DAYS)
                       F.col("forecast_seconds").cast("double"), budget.alias("forecast_budget"))
 
 
-def daily_activity(errors: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """``(task_id, day, errors, runs, incomplete)`` for every task-day with
-    a real error or a run attempt."""
+def daily_activity(errors: DataFrame, outcomes: DataFrame, metrics: DataFrame) -> DataFrame:
+    """``(task_id, day, errors, runs, incomplete, seconds, longest)`` for every
+    task-day with a real error, a run attempt or a measured run; ``seconds``
+    and ``longest`` are the total and the longest run time of the day."""
     e = (distinct_errors(errors.where(is_real_failure(F.col("run_type"))), "task_id", "error_timestamp")
          .groupBy("task_id", F.to_date("error_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("errors")))
     r = outcomes.groupBy("task_id", F.to_date("started_at").alias("day")).agg(
         F.count(F.lit(1)).alias("runs"), F.count_if(~F.col("complete")).alias("incomplete"))
-    return (e.join(r, ["task_id", "day"], "full")
-            .select("task_id", "day", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("errors", "runs", "incomplete")]))
+    m = run_totals(metrics.distinct()).groupBy("task_id", F.to_date("recorded_at").alias("day")).agg(
+        F.sum("total_seconds").alias("seconds"), F.max("total_seconds").alias("longest"))
+    return (e.join(r, ["task_id", "day"], "full").join(m, ["task_id", "day"], "full")
+            .select("task_id", "day", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("errors", "runs", "incomplete", "seconds", "longest")]))
 
 
 def risk_training_rows(activity: DataFrame) -> DataFrame:
@@ -63,7 +66,9 @@ def risk_training_rows(activity: DataFrame) -> DataFrame:
         F.sum("errors").over(w).alias("errors_7d"),
         F.sum(F.when(F.col("errors") > 0, 1).otherwise(0)).over(w).alias("fail_days_7d"),
         F.sum("runs").over(w).alias("runs_7d"),
-        F.sum("incomplete").over(w).alias("incomplete_7d"))
+        F.sum("incomplete").over(w).alias("incomplete_7d"),
+        F.sum("seconds").over(w).alias("seconds_7d"),
+        F.max("longest").over(w).alias("longest_7d"))
     nxt = activity.where(F.col("errors") > 0).select("task_id", F.date_sub("day", 1).alias("day"),
                                                      F.lit(1.0).alias("_next"))
     return feats.join(nxt, ["task_id", "day"], "left").withColumn("label", F.coalesce("_next", F.lit(0.0))).drop("_next")
@@ -77,7 +82,8 @@ def risk_rows_at(activity: DataFrame, day) -> DataFrame:
         F.sum(F.when(F.col("day") == the_day, F.col("errors")).otherwise(0)).alias("errors_1d"),
         F.sum("errors").alias("errors_7d"),
         F.sum(F.when(F.col("errors") > 0, 1).otherwise(0)).alias("fail_days_7d"),
-        F.sum("runs").alias("runs_7d"), F.sum("incomplete").alias("incomplete_7d"))
+        F.sum("runs").alias("runs_7d"), F.sum("incomplete").alias("incomplete_7d"),
+        F.sum("seconds").alias("seconds_7d"), F.max("longest").alias("longest_7d"))
 
 
 def _vectors(rows: DataFrame) -> DataFrame:
@@ -102,12 +108,13 @@ def score_risk(model, rows: DataFrame) -> DataFrame:
         *[f"_l_{c}" for c in RISK_FEATURES])
 
 
-def failure_forecast(cat: DataFrame, errors: DataFrame, outcomes: DataFrame, as_of) -> DataFrame:
+def failure_forecast(cat: DataFrame, errors: DataFrame, outcomes: DataFrame, metrics: DataFrame, as_of) -> DataFrame:
     """Risk that each operational task is paused or disabled the day after
     ``as_of``, from a model trained on the history before ``as_of``."""
     today = d.ts(as_of)
     activity = daily_activity(errors.where(F.col("error_timestamp") <= today),
-                              outcomes.where(F.col("started_at") <= today))
+                              outcomes.where(F.col("started_at") <= today),
+                              metrics.where(F.col("recorded_at") <= today))
     activity = checkpoint(activity)
     day = activity.sparkSession.range(1).select(F.to_date(today)).first()[0]
     training = risk_training_rows(activity).where(F.col("day") < F.date_sub(F.lit(str(day)), 1))

@@ -18,4 +18,4 @@ def failure_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     """Risk that each operational task is paused or disabled tomorrow."""
     cat = load_catalog(spark, data_dir)
     outcomes = run_outcome(table(spark, data_dir, "task_runs"), cat)
-    return ops.failure_forecast(cat, table(spark, data_dir, "task_errors"), outcomes, as_of)
+    return ops.failure_forecast(cat, table(spark, data_dir, "task_errors"), outcomes, table(spark, data_dir, "run_metrics"), as_of)

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import graph, readiness
 from cadence.plans import lineage as plans
+from cadence.session import checkpoint
 from tests.helpers import assert_same_rows
 
 ORACLE = ["dependency_edges", "unknown_dependencies", "upstream_fresh", "dependency_depth",
@@ -96,3 +97,18 @@ def test_disabled_tasks_are_due_at_any_hour_of_the_next_day(spark):
         "23 AS recurrence_hour", "'Monday' AS auto_recurrence_day", "1 AS recurrence_day_of_month", "'FALSE' AS run_requested")
     out = readiness.refresh_readiness(cat, cat.selectExpr("id", "true AS fresh"), "2024-03-27 10:30:00").collect()
     assert {r.id: (r.due, r.ready) for r in out} == {1: (True, True), 2: (False, False), 3: (True, True)}
+
+
+@pytest.mark.parametrize("query", [plans.dependency_depth])
+def test_rounds_pass_no_table_through_the_driver(spark, small_dir, monkeypatch, query):
+    ran = []
+
+    def kept(df):
+        out = checkpoint(df)
+        ran.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(graph, "checkpoint", kept)
+    query(spark, small_dir)
+    rounds = ran[2:]
+    assert rounds and not any("Broadcast" in plan for plan in rounds)

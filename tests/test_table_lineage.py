@@ -42,3 +42,12 @@ def test_targets_are_written(spark, sf_dir, folder):
     for t in lineage.load_catalog(spark, data).collect():
         if (t.data_source or "").lower() in ("sql", "csv", "google sheets") and (t.data_storage_type or "").lower() in ("data warehouse", "postgres") and t.data_storage_id:
             assert (t.id, t.data_storage_id.lower()) in written
+
+
+def test_driver_gets_equal_texts_once(spark, monkeypatch):
+    scripts = spark.range(50).selectExpr("cast(id AS string) AS query_id", "'SELECT a FROM t' AS sql_text")
+    got, collect = [], type(scripts).collect
+    monkeypatch.setattr(type(scripts), "collect", lambda df: got.append(collect(df)) or got[-1])
+    tables = sql.script_tables(spark, scripts)
+    assert [len(rows) for rows in got] == [1]
+    assert {tuple(r) for r in tables.collect()} == {(str(i), "t", "read") for i in range(50)}

@@ -99,7 +99,8 @@ def test_disabled_tasks_are_due_at_any_hour_of_the_next_day(spark):
     assert {r.id: (r.due, r.ready) for r in out} == {1: (True, True), 2: (False, False), 3: (True, True)}
 
 
-@pytest.mark.parametrize("query", [plans.dependency_depth, plans.blocked_by_failure])
+@pytest.mark.parametrize("query", [
+    plans.dependency_depth, plans.blocked_by_failure, plans.refresh_plan])
 def test_rounds_pass_no_table_through_the_driver(spark, small_dir, monkeypatch, query):
     ran = []
 

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import graph, readiness
 from cadence.plans import lineage as plans
+from cadence.plans import sheets
 from cadence.session import checkpoint
 from tests.helpers import assert_same_rows
 
@@ -100,7 +101,7 @@ def test_disabled_tasks_are_due_at_any_hour_of_the_next_day(spark):
 
 
 @pytest.mark.parametrize("query", [
-    plans.dependency_depth, plans.blocked_by_failure, plans.refresh_plan, plans.module_test_plan])
+    plans.dependency_depth, plans.blocked_by_failure, plans.refresh_plan, plans.module_test_plan, sheets.workbook_delivery])
 def test_rounds_pass_no_table_through_the_driver(spark, small_dir, monkeypatch, query):
     ran = []
 

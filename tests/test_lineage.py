@@ -102,7 +102,7 @@ def test_disabled_tasks_are_due_at_any_hour_of_the_next_day(spark):
 
 @pytest.mark.parametrize("query", [
     plans.dependency_depth, plans.blocked_by_failure, plans.refresh_plan, plans.module_test_plan, sheets.workbook_delivery,
-    plans.critical_path_runtime])
+    plans.critical_path_runtime, plans.downstream_impact])
 def test_rounds_pass_no_table_through_the_driver(spark, small_dir, monkeypatch, query):
     ran = []
 

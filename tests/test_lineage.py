@@ -5,6 +5,7 @@ from cadence.operators import graph, readiness
 from cadence.plans import lineage as plans
 from cadence.plans import sheets
 from cadence.session import checkpoint
+from cadence.sources.tables import write_table
 from tests.helpers import assert_same_rows
 
 ORACLE = ["dependency_edges", "unknown_dependencies", "upstream_fresh", "dependency_depth",
@@ -115,3 +116,21 @@ def test_rounds_pass_no_table_through_the_driver(spark, small_dir, monkeypatch,
     query(spark, small_dir)
     rounds = ran[2:]
     assert rounds and not any("Broadcast" in plan for plan in rounds)
+
+
+@pytest.mark.parametrize("query", [
+    plans.refresh_plan])
+def test_no_part_of_the_catalog_passes_through_the_driver(spark, small_dir, monkeypatch, query):
+    ran = []
+
+    def noted(run):
+        def call(df, *args):
+            ran.append(df._jdf.queryExecution().executedPlan().toString())
+            return run(df, *args)
+        return call
+
+    monkeypatch.setattr(graph, "checkpoint", noted(checkpoint))
+    monkeypatch.setattr(sheets, "checkpoint", noted(checkpoint))
+    monkeypatch.setattr(plans, "write_table", noted(write_table))
+    noted(lambda df: df)(query(spark, small_dir))
+    assert len(ran) > 2 and not any("Broadcast" in plan for plan in ran)

@@ -12,7 +12,7 @@ from cadence.operators import sheets as ops
 from cadence.operators.graph import dependency_edges, layer_dag
 from cadence.operators.shaping import dated_name
 from cadence.plans.common import CATALOG_SQL, DEFAULT_AS_OF, load_catalog, table
-from cadence.session import checkpoint, new_output_path
+from cadence.session import by_shuffle, checkpoint, new_output_path
 from cadence.sources.files import write_at_paths
 from cadence.sources.tables import write_table
 from cadence.sources.workbook import workbook_files
@@ -103,9 +103,9 @@ def workbook_delivery(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, r
     depth = layer_dag(cat.select("id"), edges).select("id", "depth")
     # The writing order stands for the id while ranges are merged.
     turn = F.struct(F.col("depth").isNull().alias("last"), F.coalesce("depth", F.lit(0)).alias("depth"), "id").alias("turn")
-    turns = checkpoint(tasks.join(names, "id").join(depth, "id").join(payload.select("id").distinct(), "id", "left_semi").withColumn("turn", turn))
+    turns = checkpoint(tasks.join(by_shuffle(names), "id").join(by_shuffle(depth), "id").join(by_shuffle(payload.select("id").distinct()), "id", "left_semi").withColumn("turn", turn))
     ranges = ops.task_ranges(turns.drop("id").withColumnRenamed("turn", "id"), "path")
-    rows = payload.join(turns.select("id", "turn"), "id").select(F.col("turn").alias("id"), "i", "j", F.coalesce("value", F.lit("")).alias("value"))
+    rows = payload.join(by_shuffle(turns.select("id", "turn")), "id").select(F.col("turn").alias("id"), "i", "j", F.coalesce("value", F.lit("")).alias("value"))
     out = root or new_output_path(spark, "workbook_delivery")
     write_table(ops.merged_writes(ranges, rows), f"{out}/cells")
     cells = spark.read.parquet(f"{out}/cells")

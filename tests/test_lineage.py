@@ -119,7 +119,7 @@ def test_rounds_pass_no_table_through_the_driver(spark, small_dir, monkeypatch,
 
 
 @pytest.mark.parametrize("query", [
-    plans.refresh_plan, plans.module_test_plan, sheets.workbook_delivery, plans.critical_path_runtime])
+    plans.refresh_plan, plans.module_test_plan, sheets.workbook_delivery, plans.critical_path_runtime, plans.downstream_impact])
 def test_no_part_of_the_catalog_passes_through_the_driver(spark, small_dir, monkeypatch, query):
     ran = []
 

table_append: read the error log once, not once per day

Symptom: every daily append scanned the whole error log again, so rows read grew with the number of days times the size of the log.
Evidence: 10,332,300 rows read to append 111,100 rows of 91 days, 1267 CPU seconds a GB. Spark does not use ranges of naive timestamps to skip parts of a Parquet file.
Fix: copy the log once with the day of each row, and let each append select its rows by that day, by which Spark does skip pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 885 -> 498 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 41.21 -> 8.36 GB, longest task 4 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3446 -> 1441 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 247.28 -> 52.19 GB, longest task 4 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 915 -> 537 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 40.99 -> 8.56 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -48,13 +48,20 @@ def overwrite_by_position(df: DataFrame, table_name: str) -> None:
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each day's error rows to a fresh log table in turn; return its
-    final contents."""
+    final contents.
+
+    The log is read once, into a copy that names each row's day. Spark skips
+    Parquet pages by their range of days, which it cannot do by naive
+    timestamps, so in a log written in the order of time an append reads little
+    more than its own day.
+    """
     errors = table(spark, data_dir, "task_errors").select(*LOG_COLUMNS)
     name = create_table(spark, LOG_DDL, "error_log")
-    days = [r["day"] for r in errors.select(F.to_date("error_timestamp").alias("day"))
-            .distinct().orderBy("day").collect()]
-    for day in days:
-        append_by_position(errors.where(d.on_day(F.col("error_timestamp"), day)), name)
+    path = new_output_path(spark, "error_days")
+    write_table(errors.withColumn("day", F.to_date("error_timestamp")), path)
+    dated = spark.read.parquet(path)
+    for day in [r["day"] for r in dated.select("day").distinct().orderBy("day").collect()]:
+        append_by_position(dated.where(d.on_day(F.col("day"), day)).select(*LOG_COLUMNS), name)
     return spark.table(name)
 
 

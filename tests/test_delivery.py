@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -21,6 +22,28 @@ def test_matches_sql(spark, sf_dir, duck_sf, name):
     assert_same_rows(df, duck_sf, getattr(plans, name.upper() + "_SQL"))
 
 
+def test_daily_appends_read_only_their_day(spark, tmp_path, monkeypatch):
+    # Made-up log with a repeated row, a late one and texts that are empty or span lines.
+    rows = [(1, 7, dt.datetime(2024, 1, 1, 23, 59, 59), "a"), (2, 7, dt.datetime(2024, 1, 2), ""), (2, 7, dt.datetime(2024, 1, 2), ""),
+            (3, 8, dt.datetime(2024, 1, 4, 12), "b\nc"), (4, None, dt.datetime(2024, 1, 1), None)]
+    schema = "seq bigint, task_id bigint, error_timestamp timestamp_ntz, error string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/task_errors.parquet")
+    appended = []
+    append = plans.append_by_position
+
+    def noted(df, name):
+        appended.append((df.collect(), df._jdf.queryExecution().executedPlan().toString(), df.inputFiles()))
+        append(df, name)
+
+    monkeypatch.setattr(plans, "append_by_position", noted)
+    out = plans.table_append(spark, str(tmp_path))
+    assert Counter(map(tuple, out.collect())) == Counter(rows)
+    assert [{r.seq for r in got} for got, _, _ in appended] == [{1, 4}, {2}, {3}]
+    # The log itself is not read again, and days are compared before rows are read.
+    assert not any("task_errors.parquet" in file for _, _, files in appended for file in files)
+    assert all("GreaterThanOrEqual(day," in plan and "LessThan(day," in plan for _, plan, _ in appended)
+
+
 def test_display_format_golden(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 5, 0, 0, 59), Decimal("39.0500")),
                                 (dt.datetime(2024, 1, 5, 13, 7, 9), None)],

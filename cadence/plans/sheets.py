workbook_delivery: rank the error log once, and only spread rows that are written

Symptom: the job shuffled more than the log it reads, as it ranked all errors twice: to find the tasks that have any, and to write their rows.
Evidence: 14 MB shuffled and 379,412 rows read for 38,406 cells, 1889 CPU seconds a GB.
Fix: work out the writing order first, keep only rows of workbook tasks before they are spread into cells, and take the tasks with errors from those cells. The writing order carries only the columns that it needs.
Effect: at 1 GB of input CPU 1207 -> 1253 s, shuffle 1.81 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.29 GB, longest task 42 -> 53 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 3308 -> 3209 s, shuffle 10.17 -> 6.71 GB, spill 0.46 -> 0.00 GB, read 2.84 -> 1.54 GB, longest task 130 -> 135 s, peak JVM execution memory of a task 1042 -> 638 MB; with hot keys, at 1 GB of input CPU 1207 -> 1128 s, shuffle 1.71 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.28 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 319 -> 268 MB.

@@ -41,12 +41,18 @@ def _sheet_sinks(spark, data_dir):
     return cat.where((F.lower("data_storage_type") == "google sheets") & F.col("wb_sheet_name").isNotNull())
 
 
-def error_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long-form payload of each task: its newest errors in rank order."""
+def error_payload(spark: SparkSession, data_dir: str, keys: DataFrame | None = None) -> DataFrame:
+    """Long-form payload of each task: its newest errors in rank order.
+
+    With ``keys``, ``(id, key)``, only of the tasks that are named there, each
+    under its key instead of its id.
+    """
     latest = history.latest_errors(history.distinct_errors(table(spark, data_dir, "task_errors"), "task_id", "error_timestamp", "last_action", "run_type"))
     rows = latest.select(F.col("task_id").alias("id"), "rank", F.col("seq").cast("string").alias("seq"),
                          F.date_format("error_timestamp", "yyyy-MM-dd HH:mm:ss").alias("error_timestamp"),
                          "last_action", "run_type")
+    if keys is not None:
+        rows = rows.join(by_shuffle(keys), "id").drop("id").withColumnRenamed("key", "id")
     return ops.payload_cells(rows, "id", "rank", list(PAYLOAD_COLUMNS))
 
 
@@ -97,15 +103,17 @@ def workbook_delivery(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, r
     """
     cat = load_catalog(spark, data_dir)
     tasks = cat.where((F.lower("data_storage_type") == "excel") & F.col("data_storage_id").isNotNull() & F.col("wb_sheet_name").isNotNull())
-    payload = error_payload(spark, data_dir)
     names = dated_name(tasks, as_of).select("id", F.concat_ws("/", "data_storage_id", "dated_file_name").alias("path"))
     edges = dependency_edges(cat).select("id", "upstream_id")
     depth = layer_dag(cat.select("id"), edges).select("id", "depth")
     # The writing order stands for the id while ranges are merged.
     turn = F.struct(F.col("depth").isNull().alias("last"), F.coalesce("depth", F.lit(0)).alias("depth"), "id").alias("turn")
-    turns = checkpoint(tasks.join(by_shuffle(names), "id").join(by_shuffle(depth), "id").join(by_shuffle(payload.select("id").distinct()), "id", "left_semi").withColumn("turn", turn))
-    ranges = ops.task_ranges(turns.drop("id").withColumnRenamed("turn", "id"), "path")
-    rows = payload.join(by_shuffle(turns.select("id", "turn")), "id").select(F.col("turn").alias("id"), "i", "j", F.coalesce("value", F.lit("")).alias("value"))
+    places = tasks.select("id", "wb_sheet_name", "wb_start_row", "wb_start_column", "wb_end_row", "wb_end_column")
+    turns = checkpoint(places.join(by_shuffle(names), "id").join(by_shuffle(depth), "id").withColumn("turn", turn))
+    payload = error_payload(spark, data_dir, turns.select("id", F.col("turn").alias("key")))
+    rows = checkpoint(payload.withColumn("value", F.coalesce("value", F.lit(""))))
+    # A task without errors writes nothing, so it clears nothing either.
+    ranges = ops.task_ranges(turns.drop("id").withColumnRenamed("turn", "id"), "path").join(by_shuffle(rows.select("id").distinct()), "id", "left_semi")
     out = root or new_output_path(spark, "workbook_delivery")
     write_table(ops.merged_writes(ranges, rows), f"{out}/cells")
     cells = spark.read.parquet(f"{out}/cells")

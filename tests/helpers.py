@@ -44,3 +44,8 @@ def assert_same_rows(df, con, sql, columns=None):
     assert not missing and not extra, (
         f"{sum(missing.values())} missing e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra e.g. {list(extra)[:3]}")
+
+
+def log_scans(*frames):
+    """How often the plans of ``frames`` read the error log."""
+    return sum(df._jdf.queryExecution().optimizedPlan().toString().count("Relation [seq#") for df in frames)

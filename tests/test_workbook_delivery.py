@@ -11,6 +11,7 @@ from cadence.operators.runs import apply_task_updates
 from cadence.plans import delivery, history, sheets
 from cadence.plans.common import DEFAULT_AS_OF, load_catalog
 from cadence.sources.workbook import read_xlsx
+from tests.helpers import log_scans
 
 
 def test_workbook_delivery(spark, small_dir, tmp_path):
@@ -47,6 +48,14 @@ def test_workbook_delivery(spark, small_dir, tmp_path):
         assert book == {s: {k: v for k, (v, _) in cells.items() if v} for (p, s), cells in want.items() if p == path and cells}
 
 
+def test_workbook_delivery_reads_the_log_once(spark, small_dir, monkeypatch):
+    ran = []
+    for name in ("checkpoint", "write_table"):
+        monkeypatch.setattr(sheets, name, lambda df, *args, run=getattr(sheets, name): ran.append(df) or run(df, *args))
+    sheets.workbook_delivery(spark, small_dir)
+    assert log_scans(*ran) == 1
+
+
 def test_changes_turn_one_catalog_into_the_other(spark):
     schema = "id long, extract_row long, name string, at timestamp_ntz, cost decimal(18,4), on boolean"
     at, cost = dt.datetime(2024, 1, 2, 3, 4, 5, 6), decimal.Decimal("1.5")

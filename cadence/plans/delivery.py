csv_export: rank the error log once for file names and lines

Symptom: the job shuffled more than the log it reads, as it ranked all errors anew to choose the place of each file, and the catalog for every use of the file names.
Evidence: 11 MB written to shuffles and 14 MB read, 292,550 rows read for 1,929 files, 1440 CPU seconds a GB.
Fix: keep the file names and the ranked rows of CSV tasks once they are worked out, and use them for the places and for the files. They are joined by a shuffle, so no table that grows with the catalog is sent to every task there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1458 -> 1253 s, shuffle 1.23 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.18 GB, longest task 128 -> 138 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6713 -> 5343 s, shuffle 7.65 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.07 GB, longest task 539 -> 405 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1310 -> 1026 s, shuffle 1.13 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.18 GB, longest task 76 -> 64 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -20,7 +20,7 @@ from cadence.operators import history, outputs, runs, shaping
 from cadence.operators.catalog import catalog as first_rows
 from cadence.operators.catalog import catalog_changes as changes
 from cadence.plans.common import CATALOG_SQL, DEFAULT_AS_OF, DEFAULT_DAY_END, load_catalog, table
-from cadence.session import checkpoint, new_output_path, output_root
+from cadence.session import by_shuffle, checkpoint, new_output_path, output_root
 from cadence.sources.files import write_named_csv_files
 from cadence.sources.tables import write_table
 
@@ -196,13 +196,14 @@ def csv_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: st
     there and each other one in a subfolder named by its id. Returns ``(id, folder, file_name, rows)`` per file, ``folder`` being where it lies.
     """
     cat = load_catalog(spark, data_dir).where(F.lower("data_storage_type") == "csv")
-    names = shaping.dated_name(cat, as_of).select(
-        "id", F.coalesce("data_storage_id", F.lit("")).alias("folder"), F.col("dated_file_name").alias("file_name"))
+    names = checkpoint(shaping.dated_name(cat, as_of).select(
+        "id", F.coalesce("data_storage_id", F.lit("")).alias("folder"), F.col("dated_file_name").alias("file_name")))
     latest = history.latest_errors(history.distinct_errors(table(spark, data_dir, "task_errors"), "task_id", "error_timestamp", "last_action", "run_type"))
-    rows = (latest.select(F.col("task_id").alias("id"), "task_id", "rank", "seq",
-                          F.date_format("error_timestamp", "yyyy-MM-dd HH:mm:ss").alias("error_timestamp"),
-                          "last_action", "run_type")
-            .join(names, "id"))
+    # Both the places of the files and their lines come from these rows.
+    rows = checkpoint(latest.select(F.col("task_id").alias("id"), "task_id", "rank", "seq",
+                                    F.date_format("error_timestamp", "yyyy-MM-dd HH:mm:ss").alias("error_timestamp"),
+                                    "last_action", "run_type")
+                      .join(by_shuffle(names), "id"))
     path = root or new_output_path(spark, "csv_export")
     first = names.join(rows.select("id").distinct(), "id", "left_semi").groupBy("folder", "file_name").agg(F.min("id").alias("_first"))
     placed = names.join(first, ["folder", "file_name"]).withColumn(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cadence.operators import shaping
 from cadence.plans import delivery as plans
 from cadence.sources.files import read_named_csv
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, log_scans
 
 ORACLE = ["table_append", "table_overwrite", "load_timestamp", "error_log_ingest", "metrics_ingest",
           "apply_task_updates", "display_format", "latest_output_per_dataset", "snapshot_retention",
@@ -81,6 +81,22 @@ def test_csv_export_round_trip(spark, sf_dir, duck_sf, tmp_path):
     assert again.count() == len(files)
 
 
+def test_csv_export_reads_the_log_once(spark, tmp_path, monkeypatch):
+    # Made-up tasks: two share a file, then one without a folder, without a file name, without errors, of another kind.
+    tasks = [(1, "d", "a", "csv"), (2, "d", "a", "CSV"), (3, None, "b", "csv"), (4, "d", None, "csv"), (5, "d", "c", "csv"), (6, "d", "e", "excel")]
+    spark.createDataFrame([(i, *t, None, None) for i, t in enumerate(tasks)], "extract_row bigint, id bigint, data_storage_id string, file_name string, "
+                          "data_storage_type string, dynamic_name string, after_before string").write.parquet(f"{tmp_path}/report_tasks.parquet")
+    at = dt.datetime(2024, 1, 1)
+    errors = [(n, task, at, "", None) for n, task in enumerate([1, 2, 2, 3, 4, 6, None])]
+    spark.createDataFrame(errors + errors[:2], "seq bigint, task_id bigint, error_timestamp timestamp_ntz, last_action string, run_type string").write.parquet(f"{tmp_path}/task_errors.parquet")
+    ran = []
+    checkpoint = plans.checkpoint
+    monkeypatch.setattr(plans, "checkpoint", lambda df: ran.append(df) or checkpoint(df))
+    listed = plans.csv_export(spark, str(tmp_path), root=f"{tmp_path}/files")
+    assert sorted(map(tuple, listed.collect())) == [(1, "d", "a.csv", 1), (2, "d/2", "a.csv", 2), (3, "", "b.csv", 1)]
+    assert log_scans(*ran, listed) == 1
+
+
 def test_snapshot_rerun_replaces_partition(spark, small_dir, tmp_path):
     path = str(tmp_path / "snap")
     first = plans.catalog_snapshot(spark, small_dir, "2024-03-27 10:30:00", path).count()
